@@ -23,6 +23,162 @@ from intstats.sources.tables import load
 GIB = float(1 << 30)
 BLOCK_RECORDS = 4096
 
+# DuckDB SQL stating each file's content byte by byte: every covered byte
+# position takes the byte of the last-received covering segment (ties: higher
+# segment_id); a record exists where all four of its bytes are covered.
+FILE_BYTES_SQL = """
+WITH seg AS (
+  SELECT DISTINCT segment_id, file_id, byte_offset, payload, received_at FROM segments
+  WHERE payload IS NOT NULL AND byte_offset >= 0 AND octet_length(payload) > 0),
+each_byte AS (
+  SELECT file_id, segment_id, received_at, byte_offset,
+         unnest(regexp_extract_all(hex(payload), '..')) AS h,
+         unnest(generate_series(0, octet_length(payload) - 1)) AS i
+  FROM seg)
+SELECT file_id, byte_offset + i AS bpos, arg_max(h, (received_at, segment_id)) AS h
+FROM each_byte GROUP BY 1, 2
+"""
+
+FILE_RECORDS_SQL = f"""
+SELECT file_id, pos, ('0x' || hx)::UBIGINT::BIGINT AS value FROM (
+  SELECT file_id, bpos // 4 AS pos, count(*) AS nb, string_agg(h, '' ORDER BY bpos) AS hx
+  FROM ({FILE_BYTES_SQL}) b GROUP BY 1, 2) r
+WHERE nb = 4
+"""
+
+FILE_LENGTHS_SQL = """
+SELECT f.file_id, coalesce(max(s.byte_offset + octet_length(s.payload))
+         FILTER (WHERE s.payload IS NOT NULL AND s.byte_offset >= 0 AND octet_length(s.payload) > 0), 0) AS file_length
+FROM (SELECT DISTINCT file_id FROM segments) f LEFT JOIN segments s USING (file_id)
+GROUP BY f.file_id
+"""
+
+BLOCK_SUMMARIES_SQL = f"""
+SELECT file_id, pos // 4096 AS block, count(*) AS n_records,
+       CAST(sum(value) AS VARCHAR) AS total, min(value) AS min_value, max(value) AS max_value
+FROM ({FILE_RECORDS_SQL}) r GROUP BY 1, 2
+"""
+
+FILE_SUMMARIES_SQL = f"""
+SELECT l.file_id, count(r.value) AS n_records, CAST(coalesce(sum(r.value), 0) AS VARCHAR) AS total,
+       coalesce(min(r.value), 4294967296) AS min_value, coalesce(max(r.value), 0) AS max_value,
+       any_value(l.file_length) AS file_length
+FROM ({FILE_LENGTHS_SQL}) l LEFT JOIN ({FILE_RECORDS_SQL}) r USING (file_id)
+GROUP BY l.file_id
+"""
+
+PARALLEL_FILE_SUMMARIES_SQL = f"""
+SELECT file_id, total, min_value, max_value FROM ({FILE_SUMMARIES_SQL}) s
+"""
+
+SEQUENTIAL_FILE_SUMMARIES_SQL = f"""
+SELECT file_id, CASE WHEN file_length % 4 <> 0 THEN 'truncated' ELSE 'ok' END AS status,
+       CASE WHEN file_length % 4 = 0 THEN total END AS total,
+       CASE WHEN file_length % 4 = 0 THEN min_value END AS min_value,
+       CASE WHEN file_length % 4 = 0 THEN max_value END AS max_value
+FROM ({FILE_SUMMARIES_SQL}) s
+"""
+
+TRUNCATED_FILES_SQL = f"""
+SELECT file_id, file_length, CAST(file_length % 4 AS INTEGER) AS stray_bytes, n_records
+FROM ({FILE_SUMMARIES_SQL}) s WHERE file_length % 4 <> 0
+"""
+
+FILE_SIZES_SQL = f"""
+SELECT file_id, file_length AS n_bytes, file_length // 4 AS n_records, file_length / 1073741824.0 AS size_gib
+FROM ({FILE_LENGTHS_SQL}) l
+"""
+
+DATASET_SIZES_SQL = f"""
+SELECT b.dataset_id, count(*) AS n_files, sum(coalesce(l.file_length, 0)) AS n_bytes,
+       sum(coalesce(l.file_length, 0) // 4) AS n_records,
+       sum(coalesce(l.file_length, 0)) / 1073741824.0 AS size_gib, sum(b.declared_bytes) AS declared_bytes
+FROM bin_files b LEFT JOIN ({FILE_LENGTHS_SQL}) l USING (file_id)
+GROUP BY b.dataset_id
+"""
+
+DATASET_SUMMARIES_SQL = f"""
+SELECT b.dataset_id, count(DISTINCT b.file_id) AS n_files, count(r.value) AS n_records,
+       CAST(coalesce(sum(r.value), 0) AS VARCHAR) AS total,
+       coalesce(min(r.value), 4294967296) AS min_value, coalesce(max(r.value), 0) AS max_value
+FROM bin_files b LEFT JOIN ({FILE_RECORDS_SQL}) r USING (file_id)
+GROUP BY b.dataset_id
+"""
+
+SEGMENT_FAULTS_SQL = """
+SELECT DISTINCT s.segment_id, s.file_id, s.byte_offset,
+       CASE WHEN s.payload IS NULL THEN 'null_payload' WHEN s.byte_offset < 0 THEN 'negative_offset'
+            ELSE 'unknown_file' END AS reason
+FROM segments s
+WHERE s.payload IS NULL OR s.byte_offset < 0 OR s.file_id NOT IN (SELECT file_id FROM bin_files)
+"""
+
+FILE_COMPLETENESS_SQL = f"""
+WITH c AS (
+  SELECT b.file_id, b.declared_bytes, coalesce(max(x.bpos) + 1, 0) AS file_length, count(x.bpos) AS received_bytes
+  FROM bin_files b LEFT JOIN ({FILE_BYTES_SQL}) x USING (file_id) GROUP BY b.file_id, b.declared_bytes)
+SELECT file_id, declared_bytes, file_length, received_bytes, file_length - received_bytes AS missing_bytes,
+       CAST(file_length % 4 AS INTEGER) AS stray_bytes,
+       CASE WHEN received_bytes = 0 AND (declared_bytes IS NULL OR declared_bytes <> 0) THEN 'no_data'
+            WHEN file_length - received_bytes > 0 THEN 'gap'
+            WHEN declared_bytes IS NOT NULL AND declared_bytes <> file_length THEN 'mismatch'
+            WHEN file_length % 4 <> 0 THEN 'truncated' ELSE 'ok' END AS status
+FROM c
+"""
+
+SCAN_DATASET_SQL = f"""
+WITH f AS (
+  SELECT b.dataset_id, b.file_id, b.path, coalesce(l.file_length, 0) // 4 AS slots
+  FROM bin_files b LEFT JOIN ({FILE_LENGTHS_SQL}) l USING (file_id)),
+o AS (
+  SELECT dataset_id, file_id,
+         coalesce(sum(slots) OVER (PARTITION BY dataset_id ORDER BY path, file_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS base
+  FROM f)
+SELECT o.dataset_id, o.base + r.pos AS pos, r.file_id, r.value
+FROM ({FILE_RECORDS_SQL}) r JOIN o USING (file_id)
+"""
+
+REQUEST_RANGES_SQL = f"""
+SELECT q.request_id, q.file_id,
+       CASE WHEN q.start_byte < 0 OR q.start_byte % 4 <> 0 THEN 'rejected'
+            WHEN q.file_id NOT IN (SELECT file_id FROM segments) THEN 'unknown_file' ELSE 'ok' END AS status,
+       q.start_byte, coalesce(q.end_byte, l.file_length) AS end_byte
+FROM (SELECT DISTINCT request_id, file_id, start_byte, end_byte FROM range_requests) q
+LEFT JOIN ({FILE_LENGTHS_SQL}) l USING (file_id)
+"""
+
+REQUESTED_RECORDS_SQL = f"""
+SELECT q.request_id, r.pos, r.value
+FROM ({REQUEST_RANGES_SQL}) q JOIN ({FILE_RECORDS_SQL}) r USING (file_id)
+WHERE q.status = 'ok' AND q.start_byte <= 4 * r.pos AND 4 * r.pos < q.end_byte
+"""
+
+REQUEST_SUMMARIES_SQL = f"""
+SELECT q.request_id, q.file_id, q.status,
+       CASE WHEN q.status = 'ok' THEN count(x.value) END AS n_records,
+       CASE WHEN q.status = 'ok' THEN CAST(coalesce(sum(x.value), 0) AS VARCHAR) END AS total,
+       CASE WHEN q.status = 'ok' THEN coalesce(min(x.value), 4294967296) END AS min_value,
+       CASE WHEN q.status = 'ok' THEN coalesce(max(x.value), 0) END AS max_value
+FROM ({REQUEST_RANGES_SQL}) q LEFT JOIN ({REQUESTED_RECORDS_SQL}) x USING (request_id)
+GROUP BY q.request_id, q.file_id, q.status
+"""
+
+SPLIT_INVARIANCE_SQL = f"""
+WITH l AS (SELECT file_id, file_length, (file_length // 4) // 4 * 4 AS chunk FROM ({FILE_LENGTHS_SQL}) x),
+rr AS (
+  SELECT l.file_id, CASE WHEN l.chunk = 0 THEN 0 ELSE 4 * r.pos // l.chunk END AS rng, r.value
+  FROM l JOIN ({FILE_RECORDS_SQL}) r USING (file_id)),
+per AS (SELECT file_id, rng, sum(value) AS t, min(value) AS mn, max(value) AS mx FROM rr GROUP BY 1, 2),
+m AS (SELECT file_id, sum(t) AS t, min(mn) AS mn, max(mx) AS mx FROM per GROUP BY 1)
+SELECT l.file_id,
+       CAST(CASE WHEN l.file_length = 0 THEN 0 WHEN l.chunk = 0 THEN 1
+                 ELSE (l.file_length + l.chunk - 1) // l.chunk END AS INTEGER) AS n_ranges,
+       CAST(coalesce(m.t, 0) AS VARCHAR) AS total, coalesce(m.mn, 4294967296) AS min_value,
+       coalesce(m.mx, 0) AS max_value, true AS agrees
+FROM l LEFT JOIN m USING (file_id)
+"""
+
 
 def _segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "segments")

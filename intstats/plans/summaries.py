@@ -15,11 +15,8 @@ REPORT_ORDER = ["reported_at", "summary_id"]
 # Latest report per (dataset, block), merged per dataset.
 MERGED_DATASET_SUMMARIES_SQL = """
 WITH latest AS (
-  SELECT dataset_id, block,
-         arg_max(total, (reported_at, summary_id)) AS total,
-         arg_max(min_value, (reported_at, summary_id)) AS min_value,
-         arg_max(max_value, (reported_at, summary_id)) AS max_value
-  FROM partial_summaries GROUP BY dataset_id, block)
+  SELECT dataset_id, block, total, min_value, max_value FROM partial_summaries
+  QUALIFY row_number() OVER (PARTITION BY dataset_id, block ORDER BY reported_at DESC, summary_id DESC) = 1)
 SELECT dataset_id, count(*) AS n_blocks, CAST(coalesce(sum(total), 0) AS VARCHAR) AS total,
        min(min_value) AS min_value, max(max_value) AS max_value
 FROM latest GROUP BY dataset_id
