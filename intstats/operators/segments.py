@@ -85,10 +85,15 @@ def resolve_pages(segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) ->
     ``buf`` the winning bytes and ``mask`` a binary of the same length holding
     1 for covered and 0 for uncovered bytes (binary, so ``substring`` is O(1)).
     """
-    pieces = segment_pieces(segments, page_bytes).select(
+    return resolve_pieces(segment_pieces(segments, page_bytes))
+
+
+def resolve_pieces(pieces: DataFrame) -> DataFrame:
+    """:func:`resolve_pages` from already cut pieces (for example stored ones)."""
+    packed = pieces.select(
         "file_id", "page", F.struct("received_at", "segment_id", "start", "bytes").alias("piece")
     )
-    grouped = pieces.groupBy("file_id", "page").agg(F.collect_set("piece").alias("pieces"))
+    grouped = packed.groupBy("file_id", "page").agg(F.collect_set("piece").alias("pieces"))
     ordered = grouped.select(
         "file_id",
         "page",

@@ -24,6 +24,14 @@ WHERE (n_records IS NULL AND size_gb IS NULL)
 """
 
 
+# What the generator reports for each accepted request.
+GENERATED_FILE_SIZES_SQL = """
+SELECT spec_id, target_path, cnt AS n_records, 4 * cnt AS n_bytes, 4 * cnt / 1073741824.0 AS size_gib
+FROM (SELECT *, coalesce(n_records, CAST(floor(size_gb * 1073741824 / 4) AS BIGINT)) AS cnt FROM gen_specs) s
+WHERE NOT (n_records IS NULL AND size_gb IS NULL) AND cnt >= 0
+"""
+
+
 def _specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spec_counts(load(spark, tables_dir, "gen_specs"))
 

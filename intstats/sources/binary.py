@@ -123,6 +123,11 @@ def sequence_files(path: str) -> list[tuple[str, int]]:
     return [(c.path, c.size) for c in sorted(files, key=lambda c: c.base_name)]
 
 
+def children(path: str) -> list[tuple[str, str]]:
+    """``(name, path)`` of the visible direct children of a folder, by name."""
+    return _children(path)
+
+
 def _children(path: str) -> list[tuple[str, str]]:
     from pyarrow import fs as pafs
 
