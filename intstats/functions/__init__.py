@@ -11,6 +11,7 @@ from intstats.functions.codec import (
 from intstats.functions.summary import (
     TOTAL_TYPE,
     exact_total,
+    exact_total_uint32,
     merge_aggs,
     summary_aggs,
     with_identity,
@@ -23,6 +24,7 @@ __all__ = [
     "encode_uint32",
     "encode_uint32_strict",
     "exact_total",
+    "exact_total_uint32",
     "frame_length",
     "in_uint32_range",
     "merge_aggs",

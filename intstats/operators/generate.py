@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_RECORDS = 1 << 20
+PARTITION_RECORDS = 1 << 23  # about 32 MiB of output records per task
 RECORD_BYTES = 4
 GIB = 1 << 30
 DEFAULT_SEED = 0
@@ -82,7 +83,7 @@ def generate_uint32(
         n = math.floor(size_gb * GIB / RECORD_BYTES)
     if n < 0:
         raise ValueError(f"record count must not be negative, got {n}")
-    parts = num_partitions or max(1, min(max(1, n // DEFAULT_CHUNK_RECORDS), 4 * spark.sparkContext.defaultParallelism))
+    parts = num_partitions or max(1, math.ceil(n / PARTITION_RECORDS))
     return spark.range(0, n, 1, parts).select(
         F.col("id").alias("pos"), uniform_uint32(F.lit(seed).cast("bigint"), F.col("id")).alias("value")
     )

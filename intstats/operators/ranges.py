@@ -83,7 +83,7 @@ def request_summaries(
     B = bucket_records
     rb = _request_buckets(ranges, B)
     full = (F.col("bucket") * B >= F.col("first")) & ((F.col("bucket") + 1) * B <= F.col("stop"))
-    buckets = block_summaries(records, B, keys=["file_id"]).withColumnRenamed("block", "bucket")
+    buckets = block_summaries(records, B, keys=["file_id"], uint32=True).withColumnRenamed("block", "bucket")
     from_full = rb.where(full).join(buckets, ["file_id", "bucket"]).select(
         "request_id", "n_records", "total", "min_value", "max_value"
     )
@@ -91,7 +91,7 @@ def request_summaries(
     edges = rb.where(~full).join(recs, ["file_id", "bucket"]).where(
         (F.col("pos") >= F.col("first")) & (F.col("pos") < F.col("stop"))
     )
-    from_edges = edges.groupBy("request_id").agg(*summary_aggs("value", count_name="n_records"))
+    from_edges = edges.groupBy("request_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
     parts = from_full.unionByName(from_edges.select("request_id", "n_records", "total", "min_value", "max_value"))
     merged = parts.groupBy("request_id").agg(
         F.sum("n_records").cast("bigint").alias("n_records"),

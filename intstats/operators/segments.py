@@ -117,22 +117,25 @@ def resolve_pieces(pieces: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
     """Present records of resolved pages: ``file_id, pos, value``.
 
-    A record is emitted only when its four bytes are covered.  The records
-    array is built before the explode so the page buffer is not copied into
-    every output row.
+    A record is emitted only when its four bytes are covered.  Record indices
+    are exploded first and decoded by ordinary expressions, so the explode,
+    the coverage test and the decoding run in one whole-stage-codegen span
+    (the page buffer is referenced, not copied, per generated row).  The
+    coverage test is wrapped in ``coalesce`` so that Catalyst does not infer
+    a not-null filter on the mask and evaluate the mask fold twice.
     """
     P = _check_page(page_bytes)
     per_page = P // 4
-    recs = F.expr(
-        "transform("
-        "  filter(if(size >= 4, sequence(0, (size div 4) - 1), array()),"
-        "         i -> substring(mask, 4 * i + 1, 4) = X'01010101'),"
-        f"  i -> named_struct('pos', page * {per_page} + i,"
-        "                     'value', cast(conv(hex(substring(buf, 4 * i + 1, 4)), 16, 10) as bigint)))"
-    )
+    idx = F.explode(F.expr("if(size >= 4, sequence(0, (size div 4) - 1), array())")).alias("i")
+    covered = F.coalesce(F.expr("substring(mask, 4 * i + 1, 4) = X'01010101'"), F.lit(False))
     return (
-        pages.select("file_id", F.explode(recs).alias("r"))
-        .select("file_id", F.col("r.pos").cast("bigint").alias("pos"), F.col("r.value").alias("value"))
+        pages.select("file_id", "page", "buf", "mask", idx)
+        .where(covered)
+        .select(
+            "file_id",
+            (F.col("page") * per_page + F.col("i")).cast("bigint").alias("pos"),
+            F.expr("cast(conv(hex(substring(buf, 4 * i + 1, 4)), 16, 10) as bigint)").alias("value"),
+        )
     )
 
 
@@ -198,7 +201,7 @@ def file_summaries(
     holding a large share of all records does not overload one task.
     """
     recs = records if records is not None else file_records(segments, page_bytes)
-    per_file = recs.groupBy("file_id").agg(*summary_aggs("value", count_name="n_records"))
+    per_file = recs.groupBy("file_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
     return file_ids(segments).join(per_file, "file_id", "left").select(
         "file_id", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"), *with_identity()
     )

@@ -31,7 +31,7 @@ def summarize_binary_folder(
         .option("splitBytes", int(range_bytes))
         .load(root)
     )
-    per = df.groupBy(F.col("source").alias("name")).agg(*summary_aggs("value", count_name="n_records"))
+    per = df.groupBy(F.col("source").alias("name")).agg(*summary_aggs("value", count_name="n_records", uint32=True))
     listed = spark.createDataFrame([(n,) for n in names], "name STRING")
     return listed.join(per, "name", "left").select(
         "name", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"), *with_identity()

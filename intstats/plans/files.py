@@ -194,7 +194,7 @@ def block_summaries(
 ) -> DataFrame:
     """Per file and block of ``block_records`` positions: count, exact sum, min, max."""
     recs = S.file_records(_segments(spark, tables_dir), page_bytes)
-    return block_summaries_of(recs, block_records, keys=["file_id"]).select(
+    return block_summaries_of(recs, block_records, keys=["file_id"], uint32=True).select(
         "file_id", "block", F.col("n_records").cast("bigint"), "total", "min_value", "max_value"
     )
 
@@ -319,7 +319,7 @@ def file_completeness(spark: SparkSession, tables_dir: str, page_bytes: int = S.
 def dataset_summaries(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES) -> DataFrame:
     """Per dataset: catalogued files, present records, exact sum, min and max over its files."""
     recs = S.file_records(_segments(spark, tables_dir), page_bytes)
-    per_file = recs.groupBy("file_id").agg(*summary_aggs("value", count_name="n_records"))
+    per_file = recs.groupBy("file_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
     files = load(spark, tables_dir, "bin_files").select("dataset_id", "file_id")
     j = files.join(per_file, "file_id", "left")
     agg = j.groupBy("dataset_id").agg(
@@ -378,7 +378,7 @@ def verify_split_invariance(
         recs.join(split.select("file_id", "chunk"), "file_id")
         .withColumn("range", R.range_index())
         .groupBy("file_id", "range")
-        .agg(*summary_aggs("value"))
+        .agg(*summary_aggs("value", uint32=True))
     )
     merged = per_range.groupBy("file_id").agg(*merge_aggs())
     whole = S.file_summaries(seg, page_bytes, records=recs).select(

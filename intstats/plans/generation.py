@@ -71,8 +71,7 @@ def write_generated(specs: DataFrame, storage_root: str | None = None) -> DataFr
     winners = latest_by(ok.select("target_dir", "requested_at", "spec_id", "seed", "count"), ["target_dir"], ["requested_at", "spec_id"])
     recs = chunked_records(winners.select("spec_id", "seed", "count"))
     rows = recs.join(winners.select("spec_id", "target_dir"), "spec_id")
-    n = max(1, spark.sparkContext.defaultParallelism)
-    ordered = rows.select("target_dir", "pos", "value").repartitionByRange(n, "target_dir", "pos").sortWithinPartitions(
+    ordered = rows.select("target_dir", "pos", "value").repartitionByRange("target_dir", "pos").sortWithinPartitions(
         "target_dir", "pos"
     )
     ordered.write.format(binary.FORMAT_NAME).option("targetColumn", "target_dir").mode("overwrite").save()
@@ -105,14 +104,13 @@ def generate_then_summarize(spark: SparkSession, tables_dir: str, out_dir: str |
     ok = accepted_specs(_specs(spark, tables_dir)).select("spec_id", "seed", "count")
     recs = chunked_records(ok)
     binary.ensure_folder(out)
-    n = max(1, spark.sparkContext.defaultParallelism)
-    recs.repartitionByRange(n, "spec_id", "pos").sortWithinPartitions("spec_id", "pos").write.format(
+    recs.repartitionByRange("spec_id", "pos").sortWithinPartitions("spec_id", "pos").write.format(
         binary.FORMAT_NAME
     ).option("partitionColumn", "spec_id").mode("overwrite").save(out)
     back = spark.read.format(binary.FORMAT_NAME).option("perChild", True).option("withSource", True).load(out)
     per_spec = back.select(
         F.regexp_extract("source", r"^spec_id=(-?\d+)$", 1).cast("bigint").alias("spec_id"), "value"
-    ).groupBy("spec_id").agg(*summary_aggs("value"))
+    ).groupBy("spec_id").agg(*summary_aggs("value", uint32=True))
     return ok.join(per_spec, "spec_id", "left").select(
         "spec_id", F.col("count").alias("n_records"), *with_identity()
     )

@@ -116,14 +116,14 @@ def values_stream(spark: SparkSession, out_dir: str) -> DataFrame:
 def dataset_summary(values: DataFrame) -> DataFrame:
     """Running per-dataset count, exact sum, minimum, maximum and last arrival."""
     return values.groupBy("dataset_id").agg(
-        *summary_aggs("value", count_name="n_values"), F.max("received_at").alias("last_received_at")
+        *summary_aggs("value", count_name="n_values", uint32=True), F.max("received_at").alias("last_received_at")
     )
 
 
 def hourly_summary(values: DataFrame) -> DataFrame:
     """Running summary per dataset and event-time hour of the chosen message's ``sent_at``."""
     hour = F.window("sent_at", "1 hour").start.alias("window_start")
-    return values.groupBy("dataset_id", hour).agg(*summary_aggs("value", count_name="n_values"))
+    return values.groupBy("dataset_id", hour).agg(*summary_aggs("value", count_name="n_values", uint32=True))
 
 
 def _start_snapshot(agg: DataFrame, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -163,7 +163,7 @@ def hourly_watermarked(messages: DataFrame, lateness: str = "6 hours") -> DataFr
     """
     keyed = decodable(messages).withWatermark("sent_at", lateness).dropDuplicatesWithinWatermark(VALUE_KEY)
     agg = keyed.groupBy(F.window("sent_at", "1 hour").alias("w"), "dataset_id").agg(
-        *summary_aggs("value", count_name="n_values")
+        *summary_aggs("value", count_name="n_values", uint32=True)
     )
     return agg.select(
         "dataset_id",

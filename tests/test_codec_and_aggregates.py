@@ -85,3 +85,17 @@ def test_summarize_plan_has_one_exchange(spark):
     plan = summarize(df)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(U32, st.sampled_from([0, 4294967295])), min_size=0, max_size=60))
+def test_uint32_total_equals_exact_sum(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "value long").repartition(4)
+    fast = summarize(df, uint32=True).first()
+    assert int(fast.total) == sum(values)
+    assert (fast.min_value, fast.max_value) == ((min(values), max(values)) if values else (None, None))
+
+
+def test_uint32_total_of_many_maximal_values(spark):
+    df = spark.range(0, 300000, 1, 6).select(F.lit(4294967295).cast("bigint").alias("value"))
+    assert int(summarize(df, uint32=True).first().total) == 300000 * 4294967295
