@@ -5,9 +5,12 @@ A request ``[start_byte, end_byte)`` of a file covers record ``k`` when
 requests to records on ``file_id`` alone would pair every request with every
 record of its file; instead both sides are keyed by a record bucket
 (``pos div bucket_records``), each request is exploded over the buckets it
-touches, and the join runs on ``(file_id, bucket)`` with the exact range as
-a filter.  Summaries of a request take fully covered buckets from per-bucket
-summaries and only the two edge buckets from records.
+touches (in two stages, so a huge range is expanded by many tasks), and the
+join runs on ``(file_id, bucket)`` with the exact range as a filter.
+Summaries of a request need no per-bucket rows at all: the fully covered
+buckets are tiled by aligned blocks of a multi-level summary (each level
+merging 16 blocks of the one below), and only the two edge buckets are read
+record by record.
 """
 
 from __future__ import annotations
@@ -47,18 +50,44 @@ def request_ranges(requests: DataFrame, lengths: DataFrame, known_files: DataFra
     )
 
 
+DEFAULT_FANOUT = 16
+DEFAULT_LEVELS = 6  # top blocks hold 4096 * 16^5 records (16 GiB of records)
+CHUNK_BUCKETS = 256  # buckets per chunk when a request is exploded in two stages
+
+
+def _seq(lo: F.Column, hi: F.Column) -> F.Column:
+    """``[lo, hi)`` as an array (empty when ``lo >= hi``)."""
+    return F.when(lo < hi, F.sequence(lo, hi - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _ceil_div(a: F.Column, b: int) -> F.Column:
+    return F.floor((a + (b - 1)) / F.lit(b)).cast("bigint")
+
+
+def _floor_div(a: F.Column, b: int) -> F.Column:
+    return F.floor(a / F.lit(b)).cast("bigint")
+
+
 def _request_buckets(ranges: DataFrame, bucket_records: int) -> DataFrame:
+    """``request_id, file_id, first, stop, bucket`` for every bucket a request touches.
+
+    Exploded in two stages: first into chunks of ``CHUNK_BUCKETS`` buckets,
+    which are spread over tasks, then into buckets, so one request over a huge
+    range is not expanded by a single task.
+    """
     B = bucket_records
+    C = B * CHUNK_BUCKETS
     ok = ranges.where((F.col("status") == "ok") & (F.col("first") < F.col("stop")))
-    return ok.select(
+    chunks = ok.select(
         "request_id",
         "file_id",
         "first",
         "stop",
-        F.explode(
-            F.sequence(F.floor(F.col("first") / B).cast("bigint"), F.floor((F.col("stop") - 1) / B).cast("bigint"))
-        ).alias("bucket"),
-    )
+        F.explode(F.sequence(_floor_div(F.col("first"), C), _floor_div(F.col("stop") - 1, C))).alias("chunk"),
+    ).repartition("request_id", "chunk")
+    lo = F.greatest(_floor_div(F.col("first"), B), F.col("chunk") * CHUNK_BUCKETS)
+    hi = F.least(_floor_div(F.col("stop") - 1, B), (F.col("chunk") + 1) * CHUNK_BUCKETS - 1)
+    return chunks.select("request_id", "file_id", "first", "stop", F.explode(F.sequence(lo, hi)).alias("bucket"))
 
 
 def requested_records(ranges: DataFrame, records: DataFrame, bucket_records: int = DEFAULT_BUCKET_RECORDS) -> DataFrame:
@@ -72,26 +101,103 @@ def requested_records(ranges: DataFrame, records: DataFrame, bucket_records: int
     )
 
 
+def level_summaries(records: DataFrame, bucket_records: int, fanout: int, levels: int) -> DataFrame:
+    """``file_id, level, block, n_records, total, min_value, max_value`` for every level.
+
+    Level 0 blocks hold ``bucket_records`` records; each higher level merges
+    ``fanout`` blocks of the one below, so all levels together are a small
+    fraction of the level-0 table.
+    """
+    cur = block_summaries(records, bucket_records, keys=["file_id"], uint32=True)
+    out = cur.withColumn("level", F.lit(0))
+    for lv in range(1, levels):
+        cur = cur.groupBy("file_id", F.floor(F.col("block") / fanout).cast("bigint").alias("block")).agg(
+            F.sum("n_records").cast("bigint").alias("n_records"),
+            F.sum("total").cast(TOTAL_TYPE).alias("total"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
+        out = out.unionByName(cur.withColumn("level", F.lit(lv)))
+    return out
+
+
+def _tag(level: int):
+    """Lambda for ``transform``: block number -> ``(level, block)``."""
+
+    def tag(x: F.Column) -> F.Column:
+        return F.struct(F.lit(level).alias("level"), x.alias("block"))
+
+    return tag
+
+
+def _cover(ranges: DataFrame, bucket_records: int, fanout: int, levels: int) -> DataFrame:
+    """Aligned blocks (``request_id, file_id, level, block``) that exactly tile each request's full buckets.
+
+    Bottom-up decomposition: at each level the blocks left over at both ends
+    (at most ``fanout - 1`` each) are emitted and the rest is passed up; the
+    top level takes what remains.  Per request this is O(levels * fanout)
+    rows plus the top-level blocks, instead of one row per bucket.  Each
+    level's bounds are materialized as columns so the expressions stay linear
+    in the number of levels.
+    """
+    B = bucket_records
+    df = ranges.where((F.col("status") == "ok") & (F.col("first") < F.col("stop"))).select(
+        "request_id", "file_id", _ceil_div(F.col("first"), B).alias("_a0"), _floor_div(F.col("stop"), B).alias("_b0")
+    )
+    parts = []
+    for lv in range(levels):
+        a, b = F.col(f"_a{lv}"), F.col(f"_b{lv}")
+        if lv == levels - 1:
+            parts.append(F.transform(_seq(a, b), _tag(lv)))
+            break
+        na, nb = _ceil_div(a, fanout), _floor_div(b, fanout)
+        passes = na < nb
+        here = F.when(passes, F.concat(_seq(a, na * fanout), _seq(nb * fanout, b))).otherwise(_seq(a, b))
+        df = df.withColumn(f"_h{lv}", F.transform(here, _tag(lv)))
+        df = df.withColumn(f"_a{lv + 1}", F.when(passes, na).otherwise(F.lit(0).cast("bigint")))
+        df = df.withColumn(f"_b{lv + 1}", F.when(passes, nb).otherwise(F.lit(0).cast("bigint")))
+        parts.append(F.col(f"_h{lv}"))
+    return df.select("request_id", "file_id", F.explode(F.concat(*parts)).alias("n")).select(
+        "request_id", "file_id", F.col("n.level").alias("level"), F.col("n.block").alias("block")
+    )
+
+
 def request_summaries(
-    ranges: DataFrame, records: DataFrame, bucket_records: int = DEFAULT_BUCKET_RECORDS
+    ranges: DataFrame,
+    records: DataFrame,
+    bucket_records: int = DEFAULT_BUCKET_RECORDS,
+    fanout: int = DEFAULT_FANOUT,
+    levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Per request: ``request_id, file_id, status, n_records, total, min_value, max_value``.
 
-    For ``'ok'`` requests with no covered record: ``(0, 0, 4294967296, 0)``;
-    other statuses give nulls.
+    Fully covered buckets come from multi-level block summaries (a handful of
+    rows per request whatever its length); only the records of the at most two
+    partly covered edge buckets are read.  For ``'ok'`` requests with no
+    covered record: ``(0, 0, 4294967296, 0)``; other statuses give nulls.
     """
     B = bucket_records
-    rb = _request_buckets(ranges, B)
-    full = (F.col("bucket") * B >= F.col("first")) & ((F.col("bucket") + 1) * B <= F.col("stop"))
-    buckets = block_summaries(records, B, keys=["file_id"], uint32=True).withColumnRenamed("block", "bucket")
-    from_full = rb.where(full).join(buckets, ["file_id", "bucket"]).select(
+    blocks = level_summaries(records, B, fanout, levels)
+    from_full = _cover(ranges, B, fanout, levels).join(blocks, ["file_id", "level", "block"]).select(
         "request_id", "n_records", "total", "min_value", "max_value"
     )
+    ok = ranges.where((F.col("status") == "ok") & (F.col("first") < F.col("stop")))
+    fb = _floor_div(F.col("first"), B)
+    lb = _floor_div(F.col("stop") - 1, B)
+    first_partial = F.pmod(F.col("first"), F.lit(B)) != 0
+    last_partial = F.pmod(F.col("stop"), F.lit(B)) != 0
+    edge_buckets = F.array_distinct(
+        F.concat(
+            F.when(first_partial, F.array(fb)).otherwise(F.array().cast("array<bigint>")),
+            F.when(last_partial, F.array(lb)).otherwise(F.array().cast("array<bigint>")),
+        )
+    )
+    edges = ok.select("request_id", "file_id", "first", "stop", F.explode(edge_buckets).alias("bucket"))
     recs = records.withColumn("bucket", F.floor(F.col("pos") / B).cast("bigint"))
-    edges = rb.where(~full).join(recs, ["file_id", "bucket"]).where(
+    edge_recs = edges.join(recs, ["file_id", "bucket"]).where(
         (F.col("pos") >= F.col("first")) & (F.col("pos") < F.col("stop"))
     )
-    from_edges = edges.groupBy("request_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
+    from_edges = edge_recs.groupBy("request_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
     parts = from_full.unionByName(from_edges.select("request_id", "n_records", "total", "min_value", "max_value"))
     merged = parts.groupBy("request_id").agg(
         F.sum("n_records").cast("bigint").alias("n_records"),
@@ -99,16 +205,16 @@ def request_summaries(
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )
-    ok = F.col("status") == "ok"
+    ok_status = F.col("status") == "ok"
     out = ranges.join(merged, "request_id", "left")
     return out.select(
         "request_id",
         "file_id",
         "status",
-        F.when(ok, F.coalesce("n_records", F.lit(0))).cast("bigint").alias("n_records"),
-        F.when(ok, F.coalesce("total", F.lit(0).cast(TOTAL_TYPE))).cast(TOTAL_TYPE).alias("total"),
-        F.when(ok, F.coalesce("min_value", F.lit(4294967296))).cast("bigint").alias("min_value"),
-        F.when(ok, F.coalesce("max_value", F.lit(0))).cast("bigint").alias("max_value"),
+        F.when(ok_status, F.coalesce("n_records", F.lit(0))).cast("bigint").alias("n_records"),
+        F.when(ok_status, F.coalesce("total", F.lit(0).cast(TOTAL_TYPE))).cast(TOTAL_TYPE).alias("total"),
+        F.when(ok_status, F.coalesce("min_value", F.lit(4294967296))).cast("bigint").alias("min_value"),
+        F.when(ok_status, F.coalesce("max_value", F.lit(0))).cast("bigint").alias("max_value"),
     )
 
 
