@@ -36,3 +36,28 @@ def summarize_binary_folder(
     return listed.join(per, "name", "left").select(
         "name", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"), *with_identity()
     )
+
+
+GIB = float(1 << 30)
+
+
+def binary_file_sizes(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """``path, n_bytes, n_records, size_gib`` of the files under ``root``.
+
+    Uses Spark's ``binaryFile`` source with only ``path`` and ``length``
+    selected, so no file content is read; listing is recursive.  Zero-byte
+    files are not listed by that source.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select("path", "length")
+    )
+    return files.select(
+        "path",
+        F.col("length").alias("n_bytes"),
+        F.floor(F.col("length") / 4).cast("bigint").alias("n_records"),
+        (F.col("length") / F.lit(GIB)).alias("size_gib"),
+    )

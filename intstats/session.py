@@ -64,12 +64,13 @@ def ship_package(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Raises when unset: jobs never fall back to a machine-local folder.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    when neither is set, the session's warehouse folder, which a cluster
+    places on shared storage.  Never a machine-local temporary folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
+        d = spark.conf.get("spark.sql.warehouse.dir", None)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return d.rstrip("/")

@@ -78,6 +78,9 @@ def filesystem(path: str):
     """``(pyarrow FileSystem, path inside it)`` for a local path or a URI."""
     from pyarrow import fs as pafs
 
+    if path.startswith("file:"):
+        local = path[len("file://") :] if path.startswith("file://") else path[len("file:") :]
+        return pafs.LocalFileSystem(), posixpath.abspath(local)
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), posixpath.abspath(path)
