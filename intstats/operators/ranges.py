@@ -104,21 +104,23 @@ def requested_records(ranges: DataFrame, records: DataFrame, bucket_records: int
 def level_summaries(records: DataFrame, bucket_records: int, fanout: int, levels: int) -> DataFrame:
     """``file_id, level, block, n_records, total, min_value, max_value`` for every level.
 
-    Level 0 blocks hold ``bucket_records`` records; each higher level merges
-    ``fanout`` blocks of the one below, so all levels together are a small
-    fraction of the level-0 table.
+    Level 0 blocks hold ``bucket_records`` records; a level ``j`` block merges
+    ``fanout^j`` level-0 blocks.  Each level-0 summary is exploded into its
+    ancestor at every level and all levels are merged in one aggregation, so
+    the whole pyramid costs one extra shuffle of a table 1/``bucket_records``
+    the size of the records.
     """
-    cur = block_summaries(records, bucket_records, keys=["file_id"], uint32=True)
-    out = cur.withColumn("level", F.lit(0))
-    for lv in range(1, levels):
-        cur = cur.groupBy("file_id", F.floor(F.col("block") / fanout).cast("bigint").alias("block")).agg(
-            F.sum("n_records").cast("bigint").alias("n_records"),
-            F.sum("total").cast(TOTAL_TYPE).alias("total"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
-        out = out.unionByName(cur.withColumn("level", F.lit(lv)))
-    return out
+    base = block_summaries(records, bucket_records, keys=["file_id"], uint32=True)
+    lv = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("level")
+    up = base.select("*", lv).withColumn(
+        "block", F.floor(F.col("block") / F.pow(F.lit(fanout), F.col("level"))).cast("bigint")
+    )
+    return up.groupBy("file_id", "level", "block").agg(
+        F.sum("n_records").cast("bigint").alias("n_records"),
+        F.sum("total").cast(TOTAL_TYPE).alias("total"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
 
 
 def _tag(level: int):

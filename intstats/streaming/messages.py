@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +56,15 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         for _ in batches:
             pass
         return
-    rows = pd.concat([b for b in batches if len(b)], ignore_index=True)
-    if not len(rows):
+    frames = [b for b in batches if len(b)]
+    if not frames:
         return
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        first = np.lexsort((rows["msg_id"].to_numpy(), rows["received_at"].to_numpy()))[0]
+        rows = rows.iloc[[first]]
     state.update((True,))
-    yield rows.sort_values(["received_at", "msg_id"], kind="stable").iloc[:1]
+    yield rows
 
 
 def first_arrivals(messages: DataFrame) -> DataFrame:
