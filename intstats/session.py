@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -39,17 +39,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``intstats`` importable by Python workers (once per SparkContext).
 
     Python data sources and pandas functions run in executor Python workers,
-    which do not see the driver's ``sys.path``.  The package is zipped on the
-    driver and added with ``addPyFile``, which Spark distributes itself.
+    which do not see the driver's ``sys.path``.  The package is zipped in
+    memory, written under the shared folder and added with ``addPyFile``,
+    which Spark distributes to every executor.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    zdir = tempfile.mkdtemp(prefix="intstats-pyfiles-")
-    zpath = os.path.join(zdir, "intstats.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(pkg_dir):
             if "__pycache__" in root:
                 continue
@@ -57,7 +57,14 @@ def ship_package(spark: SparkSession) -> None:
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zpath)
+    from intstats.sources.binary import filesystem
+
+    target = f"{fresh_dir(spark, 'pyfiles')}/intstats.zip"
+    fs, p = filesystem(target)
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(p) as out:
+        out.write(data.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(key)
 
 
