@@ -23,7 +23,9 @@ Options:
   multiple of 4.
 * ``mode``: ``FAILFAST`` (default) refuses a file whose size is not a whole
   number of records, naming it; ``DROPMALFORMED`` drops its 1 to 3 stray bytes.
-* ``splitBytes``: bytes per input partition (default 128 MiB, rounded to 4).
+* ``splitBytes``: bytes per input partition (default 128 MiB, rounded to 4);
+  consecutive small files share a partition.
+* ``openCostBytes``: what opening one file counts for when packing (4 MiB).
 * ``batchRecords``: records per Arrow batch (default 2^20).
 
 Only partitions that overlap the requested range are created, so a range read
@@ -68,6 +70,7 @@ RECORD_BYTES = 4
 UINT32_MAX = 4294967295
 DEFAULT_SPLIT_BYTES = 128 * 1024 * 1024
 DEFAULT_BATCH_RECORDS = 1 << 20
+DEFAULT_OPEN_COST_BYTES = 4 * 1024 * 1024
 
 
 def _truthy(v) -> bool:
@@ -151,7 +154,7 @@ def _as_uri(like: str, inner: str) -> str:
 
 
 @dataclass
-class RecordSplit(InputPartition):
+class RecordRun:
     """A run of whole records inside one file."""
 
     source: str
@@ -161,10 +164,13 @@ class RecordSplit(InputPartition):
     count: int
     pos_base: int  # sequence position of the first record
 
-    def __init__(self, source, file, uri, first, count, pos_base):
+
+class RecordSplit(InputPartition):
+    """One input partition: consecutive record runs, possibly from several small files."""
+
+    def __init__(self, runs: list[RecordRun]):
         super().__init__(None)
-        self.source, self.file, self.uri = source, file, uri
-        self.first, self.count, self.pos_base = first, count, pos_base
+        self.runs = runs
 
 
 def plan_splits(
@@ -173,12 +179,18 @@ def plan_splits(
     end: int | None,
     strict: bool,
     split_bytes: int,
+    open_cost_bytes: int = DEFAULT_OPEN_COST_BYTES,
 ) -> list[RecordSplit]:
-    """Cut each sequence's selected records into partitions of about ``split_bytes``."""
+    """Cut the selected records into partitions of about ``split_bytes``.
+
+    A large file is cut into several partitions; runs of consecutive small
+    files are packed into one partition, each file counting ``open_cost_bytes``
+    extra, as Spark's own file sources do.
+    """
     if start is not None and (start < 0 or start % RECORD_BYTES):
         raise ValueError(f"uint32be: start must be a non-negative multiple of 4, got {start}")
     per_split = max(1, split_bytes // RECORD_BYTES)
-    out: list[RecordSplit] = []
+    runs: list[RecordRun] = []
     for source, path in sequences:
         files = sequence_files(path)
         ks = (start or 0) // RECORD_BYTES
@@ -198,9 +210,21 @@ def plan_splits(
             uri = _as_uri(path, fpath)
             while k < hi:
                 c = min(per_split, hi - k)
-                out.append(RecordSplit(source, fpath, uri, k - base, c, k))
+                runs.append(RecordRun(source, fpath, uri, k - base, c, k))
                 k += c
             base += n
+    out: list[RecordSplit] = []
+    current: list[RecordRun] = []
+    used = 0
+    for r in runs:
+        cost = r.count * RECORD_BYTES + open_cost_bytes
+        if current and used + cost > split_bytes:
+            out.append(RecordSplit(current))
+            current, used = [], 0
+        current.append(r)
+        used += cost
+    if current:
+        out.append(RecordSplit(current))
     return out
 
 
@@ -229,30 +253,35 @@ class Uint32Reader(DataSourceReader):
         end = int(o["end"]) if o.get("end") not in (None, "") else None
         split = int(o.get("splitBytes", DEFAULT_SPLIT_BYTES))
         split = max(RECORD_BYTES, split - split % RECORD_BYTES)
-        return plan_splits(self._sequences(), start, end, mode == "FAILFAST", split)
+        open_cost = int(o.get("openCostBytes", DEFAULT_OPEN_COST_BYTES))
+        return plan_splits(self._sequences(), start, end, mode == "FAILFAST", split, open_cost)
 
     def read(self, partition):
         if partition is None:
             return
         batch_records = int(self.options.get("batchRecords", DEFAULT_BATCH_RECORDS))
-        fs, p = filesystem(partition.uri)
+        for run in partition.runs:
+            yield from self._read_run(run, batch_records)
+
+    def _read_run(self, run: RecordRun, batch_records: int):
+        fs, p = filesystem(run.uri)
         done = 0
         with fs.open_input_file(p) as f:
-            f.seek(partition.first * RECORD_BYTES)
-            while done < partition.count:
-                n = min(batch_records, partition.count - done)
+            f.seek(run.first * RECORD_BYTES)
+            while done < run.count:
+                n = min(batch_records, run.count - done)
                 raw = f.read(n * RECORD_BYTES)
                 if len(raw) != n * RECORD_BYTES:
-                    raise IOError(f"uint32be: {partition.file} is shorter than when the read was planned")
+                    raise IOError(f"uint32be: {run.file} is shorter than when the read was planned")
                 values = np.frombuffer(raw, dtype=">u4").astype(np.int64)
                 arrays = []
                 for c in self.columns:
                     if c == "value":
                         arrays.append(pa.array(values, type=pa.int64()))
                     elif c == "pos":
-                        arrays.append(pa.array(np.arange(partition.pos_base + done, partition.pos_base + done + n, dtype=np.int64)))
+                        arrays.append(pa.array(np.arange(run.pos_base + done, run.pos_base + done + n, dtype=np.int64)))
                     elif c == "source":
-                        arrays.append(pa.array([partition.source] * n, type=pa.string()))
+                        arrays.append(pa.array([run.source] * n, type=pa.string()))
                 yield pa.RecordBatch.from_arrays(arrays, names=self.columns)
                 done += n
 
