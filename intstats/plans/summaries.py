@@ -23,6 +23,16 @@ FROM latest GROUP BY dataset_id
 """
 
 
+# Blocks whose distinct reports disagree on (total, min_value, max_value).
+CONFLICTING_BLOCK_REPORTS_SQL = """
+SELECT dataset_id, block, count(DISTINCT summary_id) AS n_reports,
+       count(DISTINCT (total, min_value, max_value)) AS n_versions,
+       arg_max(summary_id, (reported_at, summary_id)) AS latest_summary_id
+FROM partial_summaries GROUP BY dataset_id, block
+HAVING count(DISTINCT (total, min_value, max_value)) > 1
+"""
+
+
 def latest_block_reports(reports: DataFrame) -> DataFrame:
     """One report per (dataset_id, block): the latest, ties by higher summary_id."""
     cols = ["dataset_id", "block", "reported_at", "summary_id", "total", "min_value", "max_value"]
@@ -38,3 +48,19 @@ def merge_block_reports(latest: DataFrame) -> DataFrame:
 def merge_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combine each dataset's stored block summaries into one exact summary."""
     return merge_block_reports(latest_block_reports(load(spark, tables_dir, "partial_summaries")))
+
+
+def conflicting_block_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks reported more than once with different summaries: an audit of remote workers.
+
+    ``dataset_id, block, n_reports`` (distinct reports), ``n_versions``
+    (distinct ``(total, min_value, max_value)``) and the report that
+    :func:`merge_summaries` keeps.  Exact repeats of a report count once.
+    """
+    r = load(spark, tables_dir, "partial_summaries")
+    g = r.groupBy(*BLOCK_KEY).agg(
+        F.countDistinct("summary_id").alias("n_reports"),
+        F.countDistinct(F.struct("total", "min_value", "max_value")).alias("n_versions"),
+        F.max_by("summary_id", F.struct(*REPORT_ORDER)).alias("latest_summary_id"),
+    )
+    return g.where(F.col("n_versions") > 1)

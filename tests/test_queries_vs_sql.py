@@ -19,6 +19,8 @@ CASES = {
     "ingest_messages": (messages.ingest_messages, messages.MESSAGE_VALUES_SQL),
     "message_faults": (messages.message_faults_table, messages.MESSAGE_FAULTS_SQL),
     "merge_summaries": (summaries.merge_summaries, summaries.MERGED_DATASET_SUMMARIES_SQL),
+    "conflicting_block_reports": (summaries.conflicting_block_reports, summaries.CONFLICTING_BLOCK_REPORTS_SQL),
+    "dataset_binary_summaries": (readings.dataset_binary_summaries, readings.CLEAN_SUMMARY_BY_DATASET_SQL),
     "gen_spec_faults": (generation.gen_spec_faults, generation.GEN_SPEC_FAULTS_SQL),
     "scan_binary": (files.scan_binary, files.FILE_RECORDS_SQL),
     "ingest_segments": (files.ingest_segments, files.FILE_RECORDS_SQL),
