@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intstats import EMPTY_MIN
 from intstats.functions.summary import TOTAL_TYPE, merge_aggs, summary_aggs, with_identity
 from intstats.operators import ranges as R
 from intstats.operators import segments as S
@@ -225,10 +224,15 @@ def dataset_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_truncated(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES) -> DataFrame:
-    """Files whose content ends in a partial record: length, stray bytes, whole records."""
+    """Files whose content ends in a partial record: length, stray bytes, whole records.
+
+    Lengths come from payload lengths alone; only the segments of truncated
+    files (a small share) are rebuilt to count their records.
+    """
     seg = _segments(spark, tables_dir)
     L = S.file_lengths(seg).where(F.pmod("file_length", F.lit(4)) != 0)
-    counts = S.file_records(seg, page_bytes).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records"))
+    truncated_seg = seg.join(L.select("file_id"), "file_id", "left_semi")
+    counts = S.file_records(truncated_seg, page_bytes).groupBy("file_id").agg(F.count(F.lit(1)).alias("n_records"))
     return L.join(counts, "file_id", "left").select(
         "file_id",
         "file_length",
@@ -353,10 +357,17 @@ def _requests(spark: SparkSession, tables_dir: str, seg: DataFrame) -> DataFrame
     return R.request_ranges(load(spark, tables_dir, "range_requests"), S.covered_extents(seg), S.file_ids(seg))
 
 
+def _requested_file_records(seg: DataFrame, ranges: DataFrame, page_bytes: int) -> DataFrame:
+    """Records of the files that some valid request names (other files are not rebuilt)."""
+    wanted = ranges.where(F.col("status") == "ok").select("file_id").distinct()
+    return S.file_records(seg.join(wanted, "file_id", "left_semi"), page_bytes)
+
+
 def scan_byte_range(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES) -> DataFrame:
     """Per byte-range request: the records of its file starting inside the range."""
     seg = _segments(spark, tables_dir)
-    return R.requested_records(_requests(spark, tables_dir, seg), S.file_records(seg, page_bytes))
+    ranges = _requests(spark, tables_dir, seg)
+    return R.requested_records(ranges, _requested_file_records(seg, ranges, page_bytes))
 
 
 def range_request_summaries(
@@ -364,7 +375,8 @@ def range_request_summaries(
 ) -> DataFrame:
     """Per byte-range request: status and the exact summary of the records it covers."""
     seg = _segments(spark, tables_dir)
-    return R.request_summaries(_requests(spark, tables_dir, seg), S.file_records(seg, page_bytes))
+    ranges = _requests(spark, tables_dir, seg)
+    return R.request_summaries(ranges, _requested_file_records(seg, ranges, page_bytes))
 
 
 def verify_split_invariance(
@@ -402,7 +414,6 @@ def verify_split_invariance(
 
 
 __all__ = [
-    "EMPTY_MIN",
     "block_summaries",
     "dataset_sizes",
     "dataset_summaries",
