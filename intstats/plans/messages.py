@@ -13,8 +13,8 @@ from intstats.sources.tables import load
 MESSAGE_VALUES_SQL = """
 SELECT dataset_id, lower(trim(producer)) AS producer, seq,
        arg_min(msg_id, (received_at, msg_id)) AS msg_id,
-       arg_min(sent_at, (received_at, msg_id)) AS sent_at,
-       min(received_at) AS received_at,
+       timezone('UTC', arg_min(sent_at, (received_at, msg_id))) AS sent_at,
+       timezone('UTC', min(received_at)) AS received_at,
        arg_min(('0x' || hex(encoded))::UBIGINT::BIGINT, (received_at, msg_id)) AS value
 FROM messages WHERE octet_length(encoded) = 4
 GROUP BY 1, 2, 3
