@@ -26,11 +26,15 @@ def _progress(root: str) -> dict:
 
 
 def pending_reports(reports: DataFrame, root: str) -> DataFrame:
-    """Reports not yet merged into the summary table at ``root`` (by report time)."""
+    """Reports not yet merged into the summary table at ``root`` (by report time).
+
+    Reports at exactly the last merged time are offered again: merging is
+    idempotent, so nothing is counted twice and nothing at that instant is lost.
+    """
     last = _progress(f"{root}/summary").get("last_reported_at_us")
     if last is None:
         return reports
-    return reports.where(F.unix_micros("reported_at") > F.lit(int(last)))
+    return reports.where(F.unix_micros("reported_at") >= F.lit(int(last)))
 
 
 def merge_reports(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
@@ -53,11 +57,15 @@ def merge_reports(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame
 
 
 def pending_segments(segments: DataFrame, root: str) -> DataFrame:
-    """Segments received after the last merged batch of the records table at ``root``."""
+    """Segments not yet merged into the records table at ``root`` (by arrival time).
+
+    Segments at exactly the last merged time are offered again; merging them
+    twice changes nothing.
+    """
     last = _progress(f"{root}/records").get("last_received_at_us")
     if last is None:
         return segments
-    return segments.where(F.unix_micros("received_at") > F.lit(int(last)))
+    return segments.where(F.unix_micros("received_at") >= F.lit(int(last)))
 
 
 def merge_segments(
@@ -68,6 +76,7 @@ def merge_segments(
     Only pages the batch touches are re-resolved, from their stored pieces
     plus the new ones; records of other pages are carried over unchanged.
     Stored: ``root/pieces`` and ``root/records`` (``file_id, pos, value``).
+    ``page_bytes`` must stay the same for the life of a stored table.
     """
     per_page = page_bytes // 4
     stored = versioned.read_current(spark, f"{root}/pieces", schema=PIECE_COLUMNS)
