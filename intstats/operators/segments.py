@@ -171,6 +171,46 @@ def file_lengths(segments: DataFrame) -> DataFrame:
     )
 
 
+def page_extents(pages: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
+    """``file_id, file_length`` from resolved pages, with no further read of the payloads."""
+    P = _check_page(page_bytes)
+    return pages.groupBy("file_id").agg((F.max(F.col("page") * P + F.col("size"))).cast("bigint").alias("file_length"))
+
+
+def with_all_files(segments: DataFrame, extents: DataFrame) -> DataFrame:
+    """``file_id, file_length`` for every file_id in the segments (0 when nothing is covered)."""
+    return file_ids(segments).join(extents, "file_id", "left").select(
+        "file_id", F.coalesce("file_length", F.lit(0)).cast("bigint").alias("file_length")
+    )
+
+
+def file_coverage(segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
+    """``file_id, file_length, received_bytes`` for files with a covered byte, in one pass.
+
+    Both come from the spans of the pieces (no payload bytes move): per page the
+    union length of the spans and their furthest end, then per file the sum
+    and the maximum.
+    """
+    P = _check_page(page_bytes)
+    spans = _cut(segments, page_bytes, with_bytes=False)
+    per_page = spans.groupBy("file_id", "page").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans"), F.max("end").alias("reach")
+    )
+    union = F.expr(
+        "aggregate(array_sort(spans), named_struct('covered', 0L, 'reach', 0L),"
+        " (a, s) -> named_struct('covered', a.covered + greatest(0L, s.end - greatest(cast(s.start as bigint), a.reach)),"
+        "                        'reach', greatest(a.reach, cast(s.end as bigint)))).covered"
+    )
+    return (
+        per_page.select("file_id", "page", "reach", union.alias("covered"))
+        .groupBy("file_id")
+        .agg(
+            F.max(F.col("page") * P + F.col("reach")).cast("bigint").alias("file_length"),
+            F.sum("covered").cast("bigint").alias("received_bytes"),
+        )
+    )
+
+
 def received_bytes(segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
     """``file_id, received_bytes``: distinct covered byte positions per file.
 

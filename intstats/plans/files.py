@@ -255,8 +255,9 @@ def summarize_files_sequential(
 ) -> DataFrame:
     """Per file: the summary, or status ``'truncated'`` (and nulls) when it has stray bytes."""
     seg = _segments(spark, tables_dir)
-    summ = S.file_summaries(seg, page_bytes)
-    L = S.file_lengths(seg)
+    pages = S.resolve_pages(seg, page_bytes)
+    summ = S.file_summaries(seg, page_bytes, records=S.page_records(pages, page_bytes))
+    L = S.with_all_files(seg, S.page_extents(pages, page_bytes))
     bad = F.pmod(F.col("file_length"), F.lit(4)) != 0
     j = summ.join(L, "file_id")
     return j.select(
@@ -301,7 +302,7 @@ def file_completeness(spark: SparkSession, tables_dir: str, page_bytes: int = S.
     """Per catalogued file: length, received and missing bytes, stray bytes and a status."""
     seg = _segments(spark, tables_dir)
     files = load(spark, tables_dir, "bin_files").select("file_id", "declared_bytes")
-    j = files.join(S.covered_extents(seg), "file_id", "left").join(S.received_bytes(seg, page_bytes), "file_id", "left")
+    j = files.join(S.file_coverage(seg, page_bytes), "file_id", "left")
     L = F.coalesce("file_length", F.lit(0)).cast("bigint")
     got = F.coalesce("received_bytes", F.lit(0)).cast("bigint")
     t = j.select("file_id", "declared_bytes", L.alias("file_length"), got.alias("received_bytes"))
@@ -343,40 +344,44 @@ def scan_dataset(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAU
     """
     seg = _segments(spark, tables_dir)
     files = load(spark, tables_dir, "bin_files").select("dataset_id", "file_id", "path")
-    L = S.covered_extents(seg)
+    pages = S.resolve_pages(seg, page_bytes)
+    L = S.page_extents(pages, page_bytes)
     slots = files.join(L, "file_id", "left").select(
         "dataset_id", "file_id", "path", F.floor(F.coalesce("file_length", F.lit(0)) / 4).cast("bigint").alias("slots")
     )
     based = running_offsets(slots, ["dataset_id"], ["path", "file_id"], "slots", out="base")
-    recs = S.file_records(seg, page_bytes)
+    recs = S.page_records(pages, page_bytes)
     j = recs.join(based.select("file_id", "dataset_id", "base"), "file_id")
     return j.select("dataset_id", (F.col("base") + F.col("pos")).alias("pos"), "file_id", "value")
 
 
-def _requests(spark: SparkSession, tables_dir: str, seg: DataFrame) -> DataFrame:
-    return R.request_ranges(load(spark, tables_dir, "range_requests"), S.covered_extents(seg), S.file_ids(seg))
+def _requested(spark: SparkSession, tables_dir: str, page_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Request ranges and the records of the files valid requests name.
 
-
-def _requested_file_records(seg: DataFrame, ranges: DataFrame, page_bytes: int) -> DataFrame:
-    """Records of the files that some valid request names (other files are not rebuilt)."""
-    wanted = ranges.where(F.col("status") == "ok").select("file_id").distinct()
-    return S.file_records(seg.join(wanted, "file_id", "left_semi"), page_bytes)
+    Only those files are rebuilt, and their lengths come from the rebuilt
+    pages, so the payloads are read once.
+    """
+    seg = _segments(spark, tables_dir)
+    requests = load(spark, tables_dir, "range_requests")
+    aligned = (F.col("start_byte") >= 0) & (F.pmod(F.col("start_byte"), F.lit(4)) == 0)
+    wanted = requests.where(aligned).select("file_id").distinct()
+    pages = S.resolve_pages(seg.join(wanted, "file_id", "left_semi"), page_bytes)
+    ranges = R.request_ranges(requests, S.page_extents(pages, page_bytes), S.file_ids(seg))
+    return ranges, S.page_records(pages, page_bytes)
 
 
 def scan_byte_range(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES) -> DataFrame:
     """Per byte-range request: the records of its file starting inside the range."""
-    seg = _segments(spark, tables_dir)
-    ranges = _requests(spark, tables_dir, seg)
-    return R.requested_records(ranges, _requested_file_records(seg, ranges, page_bytes))
+    ranges, records = _requested(spark, tables_dir, page_bytes)
+    return R.requested_records(ranges, records)
 
 
 def range_request_summaries(
     spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES
 ) -> DataFrame:
     """Per byte-range request: status and the exact summary of the records it covers."""
-    seg = _segments(spark, tables_dir)
-    ranges = _requests(spark, tables_dir, seg)
-    return R.request_summaries(ranges, _requested_file_records(seg, ranges, page_bytes))
+    ranges, records = _requested(spark, tables_dir, page_bytes)
+    return R.request_summaries(ranges, records)
 
 
 def verify_split_invariance(
@@ -384,8 +389,9 @@ def verify_split_invariance(
 ) -> DataFrame:
     """Per file: merge summaries of the four-way byte-range split and compare with the whole file."""
     seg = _segments(spark, tables_dir)
-    recs = S.file_records(seg, page_bytes)
-    split = R.quarter_ranges(S.file_lengths(seg))
+    pages = S.resolve_pages(seg, page_bytes)
+    recs = S.page_records(pages, page_bytes)
+    split = R.quarter_ranges(S.with_all_files(seg, S.page_extents(pages, page_bytes)))
     per_range = (
         recs.join(split.select("file_id", "chunk"), "file_id")
         .withColumn("range", R.range_index())
