@@ -51,22 +51,32 @@ def chunked_records(
     requests: DataFrame,
     key: str = "spec_id",
     chunk_records: int = DEFAULT_CHUNK_RECORDS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``<key>, pos, value`` for requests with columns ``<key>, seed, count``."""
+    """``<key>, *carry, pos, value`` for requests with columns ``<key>, seed, count``.
+
+    ``carry`` names request columns copied onto every generated row, so that
+    nothing has to be joined back to the (much larger) generated records.
+    """
     C = int(chunk_records)
+    carry = tuple(carry)
     valid = requests.where(F.col("count") > 0).select(
-        key, F.coalesce(F.col("seed"), F.lit(DEFAULT_SEED)).alias("seed"), "count"
+        key, *carry, F.coalesce(F.col("seed"), F.lit(DEFAULT_SEED)).alias("seed"), "count"
     )
     chunks = valid.select(
-        key, "seed", "count", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("count") - 1) / C).cast("bigint"))).alias("chunk")
+        key,
+        *carry,
+        "seed",
+        "count",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("count") - 1) / C).cast("bigint"))).alias("chunk"),
     )
     spark = requests.sparkSession
     total = chunks.agg(F.count(F.lit(1))).first()[0] or 0
     spread = chunks.repartition(_parallelism(spark, int(total)), key, "chunk")
     lo = F.col("chunk") * C
     hi = F.least((F.col("chunk") + 1) * C, F.col("count")) - 1
-    recs = spread.select(key, "seed", F.explode(F.sequence(lo, hi)).alias("pos"))
-    return recs.select(key, "pos", uniform_uint32(F.col("seed"), F.col("pos")).alias("value"))
+    recs = spread.select(key, *carry, "seed", F.explode(F.sequence(lo, hi)).alias("pos"))
+    return recs.select(key, *carry, "pos", uniform_uint32(F.col("seed"), F.col("pos")).alias("value"))
 
 
 def generate_uint32(

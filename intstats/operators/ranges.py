@@ -91,9 +91,14 @@ def _request_buckets(ranges: DataFrame, bucket_records: int) -> DataFrame:
 
 
 def requested_records(ranges: DataFrame, records: DataFrame, bucket_records: int = DEFAULT_BUCKET_RECORDS) -> DataFrame:
-    """``request_id, pos, value`` for every present record a request covers."""
+    """``request_id, pos, value`` for every present record a request covers.
+
+    The exploded request side grows with the requested lengths, not with the
+    requests table Spark's size estimate sees, so the join is pinned to a
+    shuffled sort-merge join (with skew splitting) rather than a broadcast.
+    """
     B = bucket_records
-    rb = _request_buckets(ranges, B)
+    rb = _request_buckets(ranges, B).hint("merge")
     recs = records.withColumn("bucket", F.floor(F.col("pos") / B).cast("bigint"))
     j = rb.join(recs, ["file_id", "bucket"])
     return j.where((F.col("pos") >= F.col("first")) & (F.col("pos") < F.col("stop"))).select(

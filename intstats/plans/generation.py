@@ -69,8 +69,7 @@ def write_generated(specs: DataFrame, storage_root: str | None = None) -> DataFr
     binary.register(spark)
     ok = accepted_specs(specs).withColumn("target_dir", resolve_target(F.col("target_path"), storage_root))
     winners = latest_by(ok.select("target_dir", "requested_at", "spec_id", "seed", "count"), ["target_dir"], ["requested_at", "spec_id"])
-    recs = chunked_records(winners.select("spec_id", "seed", "count"))
-    rows = recs.join(winners.select("spec_id", "target_dir"), "spec_id")
+    rows = chunked_records(winners.select("spec_id", "target_dir", "seed", "count"), carry=("target_dir",))
     ordered = rows.select("target_dir", "pos", "value").repartitionByRange("target_dir", "pos").sortWithinPartitions(
         "target_dir", "pos"
     )
