@@ -51,7 +51,7 @@ def request_ranges(requests: DataFrame, lengths: DataFrame, known_files: DataFra
 
 
 DEFAULT_FANOUT = 16
-DEFAULT_LEVELS = 6  # top blocks hold 4096 * 16^5 records (16 GiB of records)
+DEFAULT_LEVELS = 8  # top blocks hold 4096 * 16^7 records (4 TiB of records): a request needs at most ~250 blocks
 CHUNK_BUCKETS = 256  # buckets per chunk when a request is exploded in two stages
 
 
