@@ -441,6 +441,27 @@ def ensure_folder(path: str) -> None:
     fs.create_dir(p, recursive=True)
 
 
+def retire_missing(root: str, column: str, present: set) -> list[str]:
+    """Publish as empty every ``root/<column>=<value>`` folder whose value is not in ``present``.
+
+    After an overwrite routed by ``partitionColumn``, a key that no longer has
+    rows would otherwise keep its earlier parts; its manifest is replaced by an
+    empty one (nothing is deleted).  Returns the folders retired.
+    """
+    from pyarrow import fs as pafs
+
+    fs, p = filesystem(root)
+    if fs.get_file_info(p).type != pafs.FileType.Directory:
+        return []
+    keep = {f"{column}={v}" for v in present}
+    retired = []
+    for name, path in _children(root):
+        if name.startswith(f"{column}=") and name not in keep:
+            write_empty_sequence(path)
+            retired.append(path)
+    return retired
+
+
 def write_empty_sequence(target: str) -> None:
     """Publish ``target`` as a sequence of no records (an empty file's equivalent)."""
     publish_parts(target, [], True, uuid.uuid4().hex)
