@@ -99,3 +99,35 @@ def test_uint32_total_equals_exact_sum(spark, values):
 def test_uint32_total_of_many_maximal_values(spark):
     df = spark.range(0, 300000, 1, 6).select(F.lit(4294967295).cast("bigint").alias("value"))
     assert int(summarize(df, uint32=True).first().total) == 300000 * 4294967295
+
+
+I64 = st.integers(min_value=-(2**63), max_value=2**63 - 1)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(I64, st.sampled_from([-(2**63), 2**63 - 1, -1, 0, 4294967296])), min_size=0, max_size=40))
+def test_exact_total_of_any_int64(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "value long").repartition(3)
+    assert int(exact_sum(df).first().total) == sum(values)
+
+
+def test_exact_total_of_many_extremes(spark):
+    df = spark.range(0, 200000, 1, 5).select(
+        F.when(F.col("id") % 2 == 0, F.lit(-(2**63))).otherwise(F.lit(2**63 - 1)).cast("bigint").alias("value")
+    )
+    assert int(exact_sum(df).first().total) == 100000 * (-(2**63)) + 100000 * (2**63 - 1)
+
+
+def test_merge_of_totals_past_int64(spark):
+    parts = spark.createDataFrame(
+        [(9223372036854775807, 1, 2), (9223372036854775807, 0, 5)], "total long, min_value long, max_value long"
+    ).select(F.col("total").cast("decimal(38,0)") * 4, "min_value", "max_value").toDF("total", "min_value", "max_value")
+    row = merge_summaries(parts).first()
+    assert (int(row.total), row.min_value, row.max_value) == (8 * 9223372036854775807, 0, 5)
+
+
+def test_summarize_decimal_column(spark):
+    import decimal
+
+    df = spark.createDataFrame([(decimal.Decimal(10**30),), (decimal.Decimal(5),)], "value decimal(38,0)")
+    assert int(summarize(df).first().total) == 10**30 + 5
