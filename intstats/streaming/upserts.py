@@ -1,14 +1,18 @@
 """Batch-by-batch merges into stored tables (idempotent upserts).
 
-Each run merges one batch of new input into tables published as versions
-(:mod:`intstats.sources.versioned`).  The merge keeps, per key, the row that
-wins by the same rule as the full recomputation, so merging a batch twice,
-or in any batching, gives the same tables; the pointer records the last
-merged input so a stopped sequence of runs resumes where it stopped.
+Each run merges one batch of new input into stored tables.  The merge keeps,
+per key, the row that wins by the same rule as the full recomputation, so
+merging a batch twice, or in any batching, gives the same tables; a pointer
+records the last merged input so a stopped sequence of runs resumes where it
+stopped.  New input is kept in append-only logs, one folder per merge, so a
+merge writes only what its batch brings and recomputes only the keys it
+touches; the small per-dataset summary is republished whole.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +22,12 @@ from intstats.sources import versioned
 
 REPORT_COLUMNS = "dataset_id BIGINT, block BIGINT, reported_at TIMESTAMP, summary_id BIGINT, total DECIMAL(38,0), min_value BIGINT, max_value BIGINT"
 PIECE_COLUMNS = "file_id BIGINT, page BIGINT, start INT, end INT, received_at TIMESTAMP, segment_id BIGINT, bytes BINARY"
+SUMMARY_COLUMNS = "dataset_id BIGINT, n_blocks BIGINT, total DECIMAL(38,0), min_value BIGINT, max_value BIGINT"
 RECORD_COLUMNS = "file_id BIGINT, pos BIGINT, value BIGINT"
+RECORD_LOG_COLUMNS = "file_id BIGINT, page BIGINT, merge BIGINT, pos BIGINT, value BIGINT"
 
 
-def _progress(root: str) -> dict:
+def _pointer(root: str) -> dict:
     return versioned.read_pointer(root) or {}
 
 
@@ -31,29 +37,59 @@ def pending_reports(reports: DataFrame, root: str) -> DataFrame:
     Reports at exactly the last merged time are offered again: merging is
     idempotent, so nothing is counted twice and nothing at that instant is lost.
     """
-    last = _progress(f"{root}/summary").get("last_reported_at_us")
+    last = _pointer(root).get("last_reported_at_us")
     if last is None:
         return reports
     return reports.where(F.unix_micros("reported_at") >= F.lit(int(last)))
 
 
+def stored_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The current per-dataset summary table at ``root``."""
+    ptr = _pointer(root)
+    if not ptr.get("summary"):
+        return spark.createDataFrame([], SUMMARY_COLUMNS)
+    return spark.read.parquet(f"{root.rstrip('/')}/summary/{ptr['summary']}")
+
+
 def merge_reports(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Merge a batch of partial summaries; returns the updated per-dataset table.
 
-    Stored: ``root/blocks`` (one latest report per dataset and block) and
-    ``root/summary`` (per dataset: n_blocks, total, min_value, max_value).
+    Reports are appended to a log partitioned by dataset (one folder per
+    merge).  Only the datasets the batch touches are recomputed, from their
+    logged reports (read through dynamic partition pruning) plus the new ones:
+    latest report per block, then merged per dataset.  The per-dataset table
+    (one row per dataset) is republished whole as a new version.
     """
     cols = ["dataset_id", "block", "reported_at", "summary_id", "total", "min_value", "max_value"]
-    stored = versioned.read_current(spark, f"{root}/blocks", schema=REPORT_COLUMNS)
+    ptr = _pointer(root)
+    merge_no = int(ptr.get("merge_no", 0)) + 1
+    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
     new = batch.select(*cols)
-    blocks = latest_block_reports(stored.select(*cols).unionByName(new))
+    touched = new.select("dataset_id").distinct()
+    base = f"{root.rstrip('/')}/reports"
+    paths = [f"{base}/merge={m}" for m in ptr.get("merges", [])]
+    if paths:
+        logged = spark.read.option("basePath", base).parquet(*paths).select(*cols)
+        reports = logged.join(touched, "dataset_id", "left_semi").unionByName(new)
+    else:
+        reports = new
+    fresh = merge_block_reports(latest_block_reports(reports))
+    summary = stored_summary(spark, root).join(touched, "dataset_id", "left_anti").unionByName(fresh)
+    new.write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{base}/merge={name}")
+    summary_name = f"s{merge_no:09d}-{uuid.uuid4().hex[:8]}"
+    summary.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/summary/{summary_name}")
     last = new.agg(F.max(F.unix_micros("reported_at"))).first()[0]
-    prev = _progress(f"{root}/summary").get("last_reported_at_us")
-    mark = max(x for x in (last, prev) if x is not None) if (last is not None or prev is not None) else None
-    versioned.publish(blocks, f"{root}/blocks")
-    current_blocks = versioned.read_current(spark, f"{root}/blocks")
-    versioned.publish(merge_block_reports(current_blocks), f"{root}/summary", progress={"last_reported_at_us": mark})
-    return versioned.read_current(spark, f"{root}/summary")
+    marks = [x for x in (last, ptr.get("last_reported_at_us")) if x is not None]
+    versioned.set_pointer(
+        root,
+        {
+            "merges": list(ptr.get("merges", [])) + [name],
+            "merge_no": merge_no,
+            "summary": summary_name,
+            "last_reported_at_us": max(marks) if marks else None,
+        },
+    )
+    return stored_summary(spark, root)
 
 
 def pending_segments(segments: DataFrame, root: str) -> DataFrame:
@@ -62,36 +98,69 @@ def pending_segments(segments: DataFrame, root: str) -> DataFrame:
     Segments at exactly the last merged time are offered again; merging them
     twice changes nothing.
     """
-    last = _progress(f"{root}/records").get("last_received_at_us")
+    last = _pointer(root).get("last_received_at_us")
     if last is None:
         return segments
     return segments.where(F.unix_micros("received_at") >= F.lit(int(last)))
 
 
+def _log_paths(root: str, kind: str, ptr: dict) -> list[str]:
+    return [f"{root.rstrip('/')}/{kind}/{name}" for name in ptr.get("merges", [])]
+
+
+def stored_records(spark: SparkSession, root: str) -> DataFrame:
+    """The current decoded-records table: per page, the records of the latest merge that touched it."""
+    ptr = _pointer(root)
+    paths = _log_paths(root, "records", ptr)
+    if not paths:
+        return spark.createDataFrame([], RECORD_COLUMNS)
+    log = spark.read.schema(RECORD_LOG_COLUMNS).parquet(*paths)
+    latest = log.groupBy("file_id", "page").agg(F.max("merge").alias("merge"))
+    return log.join(latest, ["file_id", "page", "merge"], "left_semi").select("file_id", "pos", "value")
+
+
 def merge_segments(
     spark: SparkSession, batch: DataFrame, root: str, page_bytes: int = DEFAULT_PAGE_BYTES
 ) -> DataFrame:
     """Merge a batch of segments into the decoded-records table; returns the table.
 
-    Only pages the batch touches are re-resolved, from their stored pieces
-    plus the new ones; records of other pages are carried over unchanged.
-    Stored: ``root/pieces`` and ``root/records`` (``file_id, pos, value``).
-    ``page_bytes`` must stay the same for the life of a stored table.
+    Stored under ``root`` as two append-only logs, one folder per merge: the
+    batch's pieces, and the re-resolved records of the pages the batch
+    touches (tagged with the merge number).  A merge reads stored pieces only
+    through a semi-join on the touched pages and rewrites nothing; reading the
+    table keeps, per page, the records of its latest merge.  Merging the same
+    batch again resolves the same pages to the same records.  ``page_bytes``
+    must stay the same for the life of a stored table.
     """
-    per_page = page_bytes // 4
-    stored = versioned.read_current(spark, f"{root}/pieces", schema=PIECE_COLUMNS)
-    records = versioned.read_current(spark, f"{root}/records", schema=RECORD_COLUMNS)
+    ptr = _pointer(root)
+    merge_no = int(ptr.get("merge_no", 0)) + 1
+    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
     new = segment_pieces(batch, page_bytes)
     touched = new.select("file_id", "page").distinct()
-    pieces = stored.unionByName(new).dropDuplicates(["file_id", "page", "segment_id"])
-    touched_pieces = pieces.join(touched, ["file_id", "page"], "left_semi")
-    fresh = page_records(resolve_pieces(touched_pieces), page_bytes)
-    kept = records.withColumn("page", F.floor(F.col("pos") / per_page).cast("bigint")).join(
-        touched, ["file_id", "page"], "left_anti"
-    ).drop("page")
+    piece_paths = _log_paths(root, "pieces", ptr)
+    if piece_paths:
+        stored = spark.read.schema(PIECE_COLUMNS).parquet(*piece_paths).join(touched, ["file_id", "page"], "left_semi")
+        pieces = stored.unionByName(new)
+    else:
+        pieces = new
+    fresh = page_records(resolve_pieces(pieces), page_bytes)
+    per_page = page_bytes // 4
+    tagged = fresh.withColumn("page", F.floor(F.col("pos") / per_page).cast("bigint")).withColumn(
+        "merge", F.lit(merge_no).cast("bigint")
+    )
+    new.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/pieces/{name}")
+    tagged.select("file_id", "page", "merge", "pos", "value").write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/records/{name}"
+    )
     last = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    prev = _progress(f"{root}/records").get("last_received_at_us")
-    mark = max(x for x in (last, prev) if x is not None) if (last is not None or prev is not None) else None
-    versioned.publish(pieces, f"{root}/pieces")
-    versioned.publish(kept.unionByName(fresh), f"{root}/records", progress={"last_received_at_us": mark})
-    return versioned.read_current(spark, f"{root}/records")
+    prev = ptr.get("last_received_at_us")
+    marks = [x for x in (last, prev) if x is not None]
+    versioned.set_pointer(
+        root,
+        {
+            "merges": list(ptr.get("merges", [])) + [name],
+            "merge_no": merge_no,
+            "last_received_at_us": max(marks) if marks else None,
+        },
+    )
+    return stored_records(spark, root)
