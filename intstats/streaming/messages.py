@@ -10,8 +10,8 @@ jobs read it with the file source, one or more files per micro-batch.
   stops, restarts and retries.  Bad frames go to a deduplicated quarantine.
 * :func:`start_dataset_summary` and :func:`start_hourly_summary` read the
   values table as a stream (the file source follows the sink's commit log)
-  and keep running exact summaries in the state store, publishing each
-  micro-batch's result as a new version of a snapshot table.
+  and keep running exact summaries in the state store; each micro-batch
+  appends only the rows it changed to a log read as the latest row per key.
 * :func:`start_hourly_watermarked` closes each event-time hour after a
   lateness allowance and drops later messages, emitting only final rows.
 """
@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from intstats.functions.summary import summary_aggs
 from intstats.operators.messages import VALUE_KEY, decodable
-from intstats.streaming.snapshots import publish_batch
+from intstats.streaming.snapshots import append_batch, read_latest
 
 MESSAGE_SCHEMA = (
     "msg_id BIGINT, dataset_id BIGINT, producer STRING, seq BIGINT, encoded BINARY, "
@@ -131,15 +131,35 @@ def hourly_summary(values: DataFrame) -> DataFrame:
     return values.groupBy("dataset_id", hour).agg(*summary_aggs("value", count_name="n_values", uint32=True))
 
 
-def _start_snapshot(agg: DataFrame, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+DATASET_SUMMARY_SCHEMA = (
+    "dataset_id BIGINT, n_values BIGINT, total DECIMAL(38,0), min_value BIGINT, max_value BIGINT, "
+    "last_received_at TIMESTAMP"
+)
+HOURLY_SUMMARY_SCHEMA = (
+    "dataset_id BIGINT, window_start TIMESTAMP, n_values BIGINT, total DECIMAL(38,0), min_value BIGINT, max_value BIGINT"
+)
+
+
+def _start_log(agg: DataFrame, root: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run an aggregate in update mode, appending each batch's changed rows to a log."""
     w = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: publish_batch(df, root, batch_id))
+        .foreachBatch(lambda df, batch_id: append_batch(df, root, batch_id))
     )
     return _trigger(w, available_now).start()
 
 
+def read_dataset_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The running per-dataset summary table published under ``out_dir``."""
+    return read_latest(spark, f"{out_dir}/dataset_summary", ["dataset_id"], DATASET_SUMMARY_SCHEMA)
+
+
+def read_hourly_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hourly per-dataset summary table published under ``out_dir``."""
+    return read_latest(spark, f"{out_dir}/hourly_summary", ["dataset_id", "window_start"], HOURLY_SUMMARY_SCHEMA)
+
+
 def start_dataset_summary(
     spark: SparkSession, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -147,7 +167,7 @@ def start_dataset_summary(
     agg = dataset_summary(values_stream(spark, out_dir)).select(
         "dataset_id", "n_values", "total", "min_value", "max_value", "last_received_at"
     )
-    return _start_snapshot(agg, f"{out_dir}/dataset_summary", f"{checkpoint_dir}/dataset_summary", available_now)
+    return _start_log(agg, f"{out_dir}/dataset_summary", f"{checkpoint_dir}/dataset_summary", available_now)
 
 
 def start_hourly_summary(
@@ -157,7 +177,7 @@ def start_hourly_summary(
     agg = hourly_summary(values_stream(spark, out_dir)).select(
         "dataset_id", "window_start", "n_values", "total", "min_value", "max_value"
     )
-    return _start_snapshot(agg, f"{out_dir}/hourly_summary", f"{checkpoint_dir}/hourly_summary", available_now)
+    return _start_log(agg, f"{out_dir}/hourly_summary", f"{checkpoint_dir}/hourly_summary", available_now)
 
 
 def hourly_watermarked(messages: DataFrame, lateness: str = "6 hours") -> DataFrame:

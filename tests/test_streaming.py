@@ -13,7 +13,6 @@ from intstats.operators.messages import message_values
 from intstats.operators.segments import file_summaries
 from intstats.streaming import files as stream_files
 from intstats.streaming import messages as stream_messages
-from intstats.streaming.snapshots import read_snapshot
 from tests.oracle import rows
 
 T0 = datetime.datetime(2026, 5, 1)
@@ -98,7 +97,7 @@ def test_value_ingest_survives_restart(spark, landing):
     assert rows(values.collect()) == rows(message_values(msgs).collect())
     faults = spark.read.parquet(os.path.join(out, "quarantine"))
     assert faults.count() == faults.select("msg_id").distinct().count() > 0
-    summary = read_snapshot(spark, os.path.join(out, "dataset_summary"), "dataset_id BIGINT, n_values BIGINT")
+    summary = stream_messages.read_dataset_summary(spark, out)
     by_ds = {r.dataset_id: r.n_values for r in summary.collect()}
     assert by_ds == {r.dataset_id: r["count"] for r in message_values(msgs).groupBy("dataset_id").count().collect()}
 
