@@ -164,3 +164,30 @@ def merge_segments(
         },
     )
     return stored_records(spark, root)
+
+
+def compact_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the logs of a records table at ``root`` into one merge folder.
+
+    The current records (latest merge per page) and the distinct stored
+    pieces are written as a single new merge, and the pointer is moved to it,
+    so later reads and merges scan one folder.  Earlier folders are left in
+    place; the table does not change.
+    """
+    ptr = _pointer(root)
+    if not ptr.get("merges"):
+        return stored_records(spark, root)
+    merge_no = int(ptr["merge_no"]) + 1
+    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
+    pieces = spark.read.schema(PIECE_COLUMNS).parquet(*_log_paths(root, "pieces", ptr)).dropDuplicates(
+        ["file_id", "page", "segment_id"]
+    )
+    pieces.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/pieces/{name}")
+    log = spark.read.schema(RECORD_LOG_COLUMNS).parquet(*_log_paths(root, "records", ptr))
+    latest = log.groupBy("file_id", "page").agg(F.max("merge").alias("merge"))
+    current = log.join(latest, ["file_id", "page", "merge"], "left_semi").withColumn("merge", F.lit(merge_no).cast("bigint"))
+    current.select("file_id", "page", "merge", "pos", "value").write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/records/{name}"
+    )
+    versioned.set_pointer(root, {**ptr, "merges": [name], "merge_no": merge_no})
+    return stored_records(spark, root)

@@ -73,3 +73,6 @@ def test_segment_merges_equal_full_rebuild(spark, scratch):
         got = upserts.merge_segments(spark, upserts.pending_segments(segs.where(day == d), root), root, page_bytes=4096)
     got = upserts.merge_segments(spark, segs.where(day == 1), root, page_bytes=4096)
     assert rows(got.collect()) == want
+    assert rows(upserts.compact_segments(spark, root).collect()) == want
+    again = upserts.merge_segments(spark, segs.where(day == 3), root, page_bytes=4096)
+    assert rows(again.collect()) == want
