@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from intstats.functions.summary import TOTAL_TYPE, with_identity
 from intstats.operators.latest import latest_by
 from intstats.operators.segments import DEFAULT_PAGE_BYTES, segment_pieces
+from intstats.session import ship_package
 from intstats.sources import versioned
 
 SEGMENT_SCHEMA = "segment_id BIGINT, file_id BIGINT, byte_offset BIGINT, payload BINARY, received_at TIMESTAMP"
@@ -125,6 +126,7 @@ def start_file_summaries(
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the page-log stream and the stream of seen file ids."""
+    ship_package(spark)
     stream = segment_stream(spark, landing)
     pages = page_updates(stream, page_bytes).writeStream.format("parquet").option(
         "checkpointLocation", f"{checkpoint_dir}/pages"

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from intstats.functions.summary import summary_aggs
+from intstats.session import ship_package
 from intstats.operators.messages import VALUE_KEY, decodable
 from intstats.streaming.snapshots import append_batch, read_latest
 
@@ -95,6 +96,7 @@ def start_value_ingest(
     spark: SparkSession, landing: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Start the values and quarantine streams writing under ``out_dir``."""
+    ship_package(spark)
     stream = message_stream(spark, landing)
     values = _trigger(
         first_arrivals(stream)
