@@ -191,3 +191,24 @@ def compact_segments(spark: SparkSession, root: str) -> DataFrame:
     )
     versioned.set_pointer(root, {**ptr, "merges": [name], "merge_no": merge_no})
     return stored_records(spark, root)
+
+
+def compact_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the report log at ``root`` into one merge folder of the latest report per block.
+
+    Later merges then scan one folder; the per-dataset table does not change
+    and earlier folders are left in place.
+    """
+    ptr = _pointer(root)
+    if not ptr.get("merges"):
+        return stored_summary(spark, root)
+    cols = ["dataset_id", "block", "reported_at", "summary_id", "total", "min_value", "max_value"]
+    base = f"{root.rstrip('/')}/reports"
+    merge_no = int(ptr["merge_no"]) + 1
+    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
+    logged = spark.read.option("basePath", base).parquet(*[f"{base}/merge={m}" for m in ptr["merges"]]).select(*cols)
+    latest_block_reports(logged).select(*cols).write.mode("errorifexists").partitionBy("dataset_id").parquet(
+        f"{base}/merge={name}"
+    )
+    versioned.set_pointer(root, {**ptr, "merges": [name], "merge_no": merge_no})
+    return stored_summary(spark, root)

@@ -47,6 +47,9 @@ def test_report_merges_equal_full_merge(spark, scratch):
             got = upserts.merge_reports(spark, batch, root)
         got = upserts.merge_reports(spark, reports.where(hours < 6), root)  # a rerun changes nothing
         assert rows(got.collect()) == want
+        assert rows(upserts.compact_reports(spark, root).collect()) == want
+        got = upserts.merge_reports(spark, reports.where(hours >= 12), root)
+        assert rows(got.collect()) == want
 
 
 def _segments(spark):
