@@ -126,3 +126,26 @@ def test_file_summaries_stream_replaces_resent_bytes(spark, scratch):
     got = stream_files.refresh_file_summaries(spark, out)
     want = file_summaries(df).select("file_id", "total", "min_value", "max_value")
     assert rows(got.collect()) == rows(want.collect())
+
+
+def test_watermarked_hours_drop_messages_past_the_allowance(spark, scratch):
+    def msg(mid, minute, received_minute, seq):
+        sent = T0 + datetime.timedelta(minutes=minute)
+        got = T0 + datetime.timedelta(minutes=received_minute)
+        return (mid, 7, "gauge", seq, (1000 + mid).to_bytes(4, "big"), sent, got)
+
+    # made-up messages: two on time in the 09:00 hour, one far ahead, then a late one for 09:00
+    first = [msg(1, 9 * 60 + 10, 9 * 60 + 11, 1), msg(2, 9 * 60 + 20, 9 * 60 + 21, 2), msg(3, 16 * 60, 16 * 60 + 1, 3)]
+    second = [msg(4, 9 * 60 + 40, 17 * 60, 4), msg(5, 20 * 60, 20 * 60 + 1, 5)]
+    land, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(land)
+    for i, part in enumerate((first, second)):
+        _land(spark, spark.createDataFrame(part, stream_messages.MESSAGE_SCHEMA), land, f"w{i}", 3_000_000 + i)
+        stream_messages.start_hourly_watermarked(spark, land, out, ckpt, lateness="6 hours").awaitTermination()
+    hours = {
+        (r.window_start, r.n_values, int(r.total))
+        for r in spark.read.parquet(os.path.join(out, "hourly_watermarked")).collect()
+    }
+    nine = T0 + datetime.timedelta(hours=9)
+    assert (nine, 2, 1001 + 1002) in hours
+    assert all(w != nine or n == 2 for w, n, _ in hours)
