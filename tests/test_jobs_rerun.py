@@ -52,3 +52,16 @@ def test_rewrite_retires_datasets_without_rows(spark, scratch):
         binary.retire_missing(scratch, "dataset_id", {r.dataset_id for r in df.select("dataset_id").distinct().collect()})
     back = readings.read_dataset_binaries(spark, scratch)
     assert sorted((r.dataset_id, r.record, r.value) for r in back.collect()) == [(1, 0, 5)]
+
+
+def test_encode_reports_refused_count(spark):
+    from pyspark.sql import Observation
+
+    d = data_dir("odd")
+    obs = Observation("refused-check")
+    rows = readings.encode_readings(spark, d, observation=obs).collect()
+    refused = obs.get["refused"]
+    assert refused == readings.refused_encodings(spark, d).first().refused > 0
+    raw = spark.read.parquet(os.path.join(d, "readings.parquet"))
+    assert len(rows) == raw.count()
+    assert sum(1 for r in rows if r.encoded is None) == refused + raw.where("value IS NULL").count()
