@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intstats.llm import language_id, licenses, mixing, near_duplicates, nearest, packing, quality_classifier, repetition, url_filter
+from intstats.llm import language_id, language_model, licenses, mixing, near_duplicates, nearest, packing, quality_classifier, repetition, url_filter
 from intstats.llm.text import id_bucket, saved
 from intstats.sources.tables import load
 
@@ -75,3 +75,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str |
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     return nearest.top_products(load(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under models learned from four fifths of them."""
+    return language_model.score_texts(load(spark, tables_dir, "documents"), id_bucket("doc_id", 5) == 1)

@@ -21,7 +21,7 @@ from intstats.session import fresh_dir, ship_package
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Text handled at once inside a task, in bytes; a longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
