@@ -30,6 +30,8 @@ REGISTERS = BANDS * BAND_SIZE
 SCALE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (REGISTERS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: Groups of ids that a broadcast table can name.
+ID_GROUPS = 1 << 20
 #: Members of a bucket that are compared with all others of it in one group.
 FRAGMENT = 1024
 
@@ -82,8 +84,10 @@ def likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray,
     """Pairs that may reach the threshold: sizes allow it, and the estimate is not six deviations short."""
     t = percent / 100
     near = np.minimum(size_a, size_b) >= t * np.maximum(size_a, size_b) - 1e-9
+    deviation = np.sqrt(t * (1 - t) / REGISTERS)
+    near &= (a == b).mean(axis=-1) >= t - 7 * deviation
     if near.any():
-        least = t - 6 * np.sqrt(t * (1 - t) / REGISTERS)
+        least = t - 6 * deviation
         near[near] = estimated_similarity(a[near], b[near], size_a[near], size_b[near]) >= least
     return near
 
@@ -128,28 +132,44 @@ def band_members(classes: DataFrame) -> DataFrame:
     return in_tasks(classes.select("id", "sketch"), band, f"bucket bigint, id {classes.schema['id'].dataType.simpleString()}")
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets reach the threshold."""
-    kind = pairs.schema["a"].dataType.simpleString()
+def full_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """id and shingles (sorted 64-bit hashes) of the documents named by the one column of ``ids``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_slices(batches):
             sets = [s.tobytes() for s in shingle_sets(data, bounds, shingle_words)]
             yield batch_of(id=rows.column("doc_id"), shingles=pa.array(sets, pa.binary()))
 
+    wanted = ids.toDF("doc_id").distinct()
+    # a table of at most ID_GROUPS numbers spares most other texts the shuffle of the join
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(ID_GROUPS))
+    near = docs.withColumn("group", group).join(F.broadcast(wanted.select(group.alias("group")).distinct()), "group", "left_semi")
+    found = in_tasks(near.drop("group").join(wanted, "doc_id"), collect, f"id {docs.schema['doc_id'].dataType.simpleString()}, shingles binary")
+    return saved(found.dropDuplicates(["id"]), "near-duplicate-sets")
+
+
+def linked(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets share enough with ``one``."""
+    if not others:
+        return np.empty(0, bool)
+    size = np.array([len(x) for x in others])
+    values = np.concatenate(others)
+    same = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    shared = np.add.reduceat(same, np.cumsum(size) - size, dtype=np.int64)
+    return 100 * shared >= percent * (len(one) + size - shared)
+
+
+def linked_pairs(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets reach the threshold."""
+    kind = pairs.schema["a"].dataType.simpleString()
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            linked = []
-            for x, y in zip(rows.column("x"), rows.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            yield rows.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = saved(in_tasks(docs.join(wanted, "doc_id"), collect, f"id {kind}, shingles binary"), "near-duplicate-sets")
+            sets = (map(lambda s: np.frombuffer(s.as_py(), np.uint64), rows.column(c)) for c in ("x", "y"))
+            keep = [bool(linked(x, [y], percent)[0]) for x, y in zip(*sets, strict=True)]
+            yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    sets = full_sets(pairs.select("a").union(pairs.select("b")), docs, shingle_words)
     x = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     return in_tasks(pairs.join(y, "b").join(x, "a"), confirm, f"a {kind}, b {kind}")
@@ -209,12 +229,13 @@ def near_duplicates(
             yield rows.select(["a", "b"]).filter(pa.array(near))
 
     side = lambda x: classes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"s_{x}"))
-    stars = buckets.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    # three of the first classes of its buckets at most, so comparisons grow with the classes
+    first = buckets.where("id <> leader").groupBy("id").agg(F.min("leader"), F.max("leader"), F.min_by("leader", F.xxhash64("leader")))
+    stars = first.select(F.explode(F.array_distinct(F.array(*first.columns[1:]))).alias("a"), F.col("id").alias("b"))
     stars = saved(in_tasks(stars.join(side("b"), "b").join(side("a"), "a"), promising, f"a {kind}, b {kind}"), "near-duplicate-pairs")
     roots = components(linked_pairs(stars, docs, shingle_words, percent))
 
-    rest = saved(_unconnected_pairs(buckets, roots, classes, percent).distinct().join(stars, ["a", "b"], "left_anti"), "near-duplicate-pairs")
-    more = saved(linked_pairs(rest, docs, shingle_words, percent), "near-duplicate-links")
+    more = saved(_links_between_components(buckets, roots, classes, docs, shingle_words, percent), "near-duplicate-links")
     if not more.isEmpty():
         roots = components(roots.union(more))
 
@@ -224,13 +245,17 @@ def near_duplicates(
     return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
 
 
-def _unconnected_pairs(buckets: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Promising pairs that share a bucket and are not in the same component.
+def _links_between_components(
+    buckets: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int
+) -> DataFrame:
+    """Links between classes that share a bucket and are not in the same component.
 
     The members of a bucket that belong to its leader's component (one side)
     meet all others (the other side), and the others meet each other.  A
     large bucket is split into fragments: every member has its own, and the
-    other side goes to each.
+    other side goes to each.  Pairs are confirmed where they meet; of a
+    class's links into one component, one is returned, which connects as much
+    as all of them.
     """
     kind = classes.schema["id"].dataType.simpleString()
     root = lambda x: roots.select(F.col("a").alias(x), F.col("b").alias(f"{x}_root"))
@@ -241,12 +266,14 @@ def _unconnected_pairs(buckets: DataFrame, roots: DataFrame, classes: DataFrame,
     own = F.pmod(F.xxhash64("id"), fragments).cast("int")
     copies = F.when(F.col("other"), F.sequence(F.lit(0), fragments - 1)).otherwise(F.array(own))
     rows = placed.join(mixed_buckets, "bucket").select("bucket", "id", "root", "other", own.alias("own"), F.explode(copies).alias("fragment"))
-    rows = rows.join(classes, "id")
+    rows = saved(rows, "near-duplicate-fragments")
+    rows = rows.join(classes, "id").join(full_sets(rows.select("id"), docs, shingle_words), "id")
 
     def compare(key, table):
         table = table.combine_chunks()
         ids, root, n = (table.column(c).to_numpy() for c in ("id", "root", "n"))
         registers = _registers(table.column("sketch").chunk(0))
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
         other = table.column("other").to_numpy()
         here = table.column("own").to_numpy() == key[1].as_py()
         found = [np.empty((0, 2), ids.dtype)]
@@ -254,6 +281,8 @@ def _unconnected_pairs(buckets: DataFrame, roots: DataFrame, classes: DataFrame,
             # others meet each other where the one with the larger id has its own fragment
             j = np.flatnonzero((root != root[i]) & here & (~other | (ids > ids[i])))
             j = j[likely(np.broadcast_to(registers[i], (len(j), REGISTERS)), registers[j], np.full(len(j), float(n[i])), n[j].astype(float), percent)]
+            j = j[linked(sets[i], [sets[x] for x in j], percent)]
+            j = j[np.unique(root[j], return_index=True)[1]]
             found.append(np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
         pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
