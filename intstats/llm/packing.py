@@ -10,13 +10,17 @@ which sequence.  That plan depends on the number of lengths, not of pieces.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,32 +29,81 @@ from intstats.llm.text import batch_of, in_tasks, saved
 
 CLASSES = 128
 ACCURACY = 0.25
-#: Words whose tokens a worker remembers.
+#: Words, and parts of words, whose tokens a worker remembers.
 REMEMBERED = 1 << 19
+#: Longer ones seldom come again, and would only push others out.
+LONGEST = 14
 
-_tokenizers: dict[int, tuple] = {}
+_tokenizers: dict[int, Callable[[bytes], bytes]] = {}
 
+#: Words of these characters only change by lower-casing, one character at a time.
+_PLAIN = regex.compile(r"[\x21-\x7E\u00C0-\u012F\u0131-\u017F]+")
 
-def _word_tokens(definition: str):
-    """A function from a word to its token ids as little-endian 32-bit bytes, kept for later tasks."""
+
+def _split_pattern(definition: dict) -> str | None:
+    """The pattern of the parts that the tokenizer's model sees, if all it does before is to lower-case and split."""
+    kinds = [n["type"] for n in (definition["normalizer"] or {}).get("normalizers", [])]
+    steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if kinds != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+        return None
+    split, level = steps
+    plain = split["behavior"] == "Removed" and split["invert"] and not level["add_prefix_space"] and not level["use_regex"]
+    return split["pattern"].get("Regex") if plain else None
+
+
+def _word_tokens(definition: str) -> Callable[[bytes], bytes]:
+    """A function from a word to its token ids as little-endian 32-bit bytes, kept for later tasks.
+
+    Words are split as the tokenizer would, so that its model runs once for
+    each distinct part; unusual words go through the whole tokenizer.
+    """
     key = hash(definition)
-    if key not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-
-        class Tokens(dict):
-            def __missing__(self, word: bytes) -> bytes:
-                ids = np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-                if len(word) <= 64:
-                    if len(self) >= REMEMBERED:
-                        self.clear()
+    if key in _tokenizers:
+        return _tokenizers[key]
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer, parsed = Tokenizer.from_str(definition), json.loads(definition)
+    model, pattern = tokenizer.model, _split_pattern(parsed)
+    parts_of = regex.compile(pattern).findall if pattern else None
+    letters_stay = bool(parts_of) and parts_of(ascii_lowercase) == [ascii_lowercase]
+    special = [t["content"] for t in parsed["added_tokens"]]
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    class Remembered(dict):
+        def __setitem__(self, word, ids: bytes) -> None:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            super().__setitem__(word, ids)
+
+    class Parts(Remembered):
+        def __missing__(self, part: str) -> bytes:
+            ids = [t.id for t in model.tokenize(part if part.isascii() else as_bytes(part)[0][0])]
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+            if len(part) <= LONGEST:
+                self[part] = packed
+            return packed
+
+    parts = Parts()
+
+    class Words(Remembered):
+        def __missing__(self, word: bytes) -> bytes:
+            if letters_stay and word.isalpha():
+                ids = parts[word.lower().decode()]
+                if len(word) <= LONGEST:
                     self[word] = ids
                 return ids
-
-        _tokenizers[key] = Tokens()
-    return _tokenizers[key].__getitem__
+            text = word.decode()
+            if parts_of and _PLAIN.fullmatch(text) and not any(s in text for s in special):
+                ids = b"".join([parts[p] for p in parts_of(text.lower())])
+            else:
+                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            if len(word) <= LONGEST:
+                self[word] = ids
+            return ids
+
+    _tokenizers[key] = Words().__getitem__
+    return _tokenizers[key]
 
 
 def tokenized_pieces(
