@@ -20,14 +20,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_total(total: Column, count: Column) -> Column:
+    """``total``, which may be null only where nothing was counted; a null sum of values is an overflow and fails."""
+    overflow = F.raise_error(F.lit("more than 2^47 values in one group: sum them in parts and merge the parts"))
+    return F.when(total.isNotNull() | (count == 0), total).otherwise(overflow.cast(TOTAL_TYPE))
+
+
 def exact_total(value: Column | str) -> Column:
     """Exact sum of a BIGINT column as DECIMAL(38,0); null over no non-null values.
 
     The value is split into four 16-bit limbs (the top one signed), each
     summed with a 64-bit ``try_sum``: every limb sum stays below 2^63 for up to
-    2^47 values per group, so the combination is exact there, and null (never
-    a wrapped number) beyond.  No setting of ANSI mode changes the result,
-    and 64-bit adds are about twice as fast as DECIMAL(38,0) adds.
+    2^47 values per group, so the combination is exact there.  A group with
+    more fails with an error that says so; sum it in parts and merge them
+    with :func:`merge_aggs`.  No setting of ANSI mode changes the result.
     """
     v = _col(value).cast("bigint")
     mask = F.lit(0xFFFF)
@@ -41,7 +47,7 @@ def exact_total(value: Column | str) -> Column:
     for i, limb in enumerate(limbs):
         term = limb.cast("decimal(20,0)") * F.lit(1 << (16 * i)).cast("decimal(20,0)")
         total = term if total is None else total + term
-    return total.cast(TOTAL_TYPE)
+    return whole_total(total.cast(TOTAL_TYPE), F.count(v))
 
 
 def exact_total_uint32(value: Column | str) -> Column:
@@ -49,14 +55,13 @@ def exact_total_uint32(value: Column | str) -> Column:
 
     The high and low 16 bits are summed separately with ``try_sum`` (each
     partial sum stays below 2^63 for up to 2^47 values per group, i.e. 512 TiB
-    of records) and combined once per group as DECIMAL(38,0).  Beyond that
-    bound the result is null, never a wrapped number.  About 2.5 times faster
-    than summing DECIMAL(38,0) values row by row.
+    of records) and combined once per group as DECIMAL(38,0).  A group beyond
+    that bound fails with an error, as in :func:`exact_total`.
     """
     v = _col(value)
     hi = F.try_sum(F.shiftright(v, 16)).cast("decimal(20,0)")
     lo = F.try_sum(v.bitwiseAND(F.lit(65535))).cast("decimal(20,0)")
-    return (hi * F.lit(65536).cast("decimal(6,0)") + lo).cast(TOTAL_TYPE)
+    return whole_total((hi * F.lit(65536).cast("decimal(6,0)") + lo).cast(TOTAL_TYPE), F.count(v))
 
 
 def summary_aggs(value: Column | str = "value", count_name: str | None = None, uint32: bool = False) -> list[Column]:

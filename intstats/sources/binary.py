@@ -403,11 +403,13 @@ def _drop_run_temp(target: str, run_id: str) -> None:
 
 
 def publish_parts(target: str, parts: list[tuple[int, str, int]], overwrite: bool, run_id: str) -> None:
-    """Move a write's temporary parts to their final names and write the manifest.
+    """Move a write's temporary parts to a folder of their own, then switch the manifest to them.
 
-    In overwrite mode the manifest lists only the new parts; in append mode the
-    new parts follow the existing ones.  Part files of earlier writes that the
-    new manifest does not list are left in place and ignored by readers.
+    In overwrite mode the manifest lists only the new parts, so the files of
+    that one folder, joined in name order, are the whole sequence; in append
+    mode the new parts follow the existing ones.  Nothing that an earlier
+    manifest lists is touched, so the old data stays readable until the
+    switch.  An overwrite without records has one part of no bytes.
     """
     fs, tp = filesystem(target)
     fs.create_dir(tp, recursive=True)
@@ -420,10 +422,14 @@ def publish_parts(target: str, parts: list[tuple[int, str, int]], overwrite: boo
         kids = fs.get_file_info(pafs.FileSelector(tp, recursive=False))
         names = sorted(k.base_name for k in kids if k.type == pafs.FileType.File and not _hidden(k.base_name))
         records = [k.size // RECORD_BYTES for k in sorted(kids, key=lambda k: k.base_name) if k.base_name in names]
-    taken = [int(n[5:14]) for n in names if n.startswith("part-") and n[5:14].isdigit()]
-    base = max(taken) + 1 if taken else len(names)
+    own = f"write-{run_id}"
+    fs.create_dir(posixpath.join(tp, own), recursive=True)
+    if not parts and not names:
+        names.append(f"{own}/part-{0:09d}.bin")
+        records.append(0)
+        fs.open_output_stream(posixpath.join(tp, names[0])).close()
     for pid, tmp, n in parts:
-        final = f"part-{base + pid:09d}.bin"
+        final = f"{own}/part-{pid:09d}.bin"
         fs.move(tmp, posixpath.join(tp, final))
         names.append(final)
         records.append(n)

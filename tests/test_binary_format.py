@@ -130,3 +130,21 @@ def test_partition_column_writes_one_folder_per_key(spark, scratch):
     ).mode("overwrite").save(out)
     back = read(spark, out, perChild=True, withSource=True, withPosition=True)
     assert sorted((r.source, r.pos, r.value) for r in back.collect()) == [("k=1", 0, 5), ("k=1", 1, 6), ("k=2", 0, 7)]
+
+
+def test_rewrite_with_fewer_parts_leaves_exactly_the_new_bytes(spark, scratch):
+    import json
+    import pathlib
+
+    target = pathlib.Path(scratch) / "rewritten"
+    write = lambda n, parts: spark.range(0, n, 1, parts).selectExpr("id AS value").write.format("uint32be").mode("overwrite").save(str(target))
+    plain = lambda: b"".join((target / p).read_bytes() for p in json.loads(next(target.glob("_*anifest*")).read_text())["parts"])
+    write(50, 5)
+    old = {p: p.read_bytes() for p in target.rglob("part-*")}
+    write(10, 2)
+    assert plain() == b"".join(i.to_bytes(4, "big") for i in range(10))
+    folder = {(target / p).parent for p in json.loads(next(target.glob("_*anifest*")).read_text())["parts"]}
+    assert len(folder) == 1 and b"".join(p.read_bytes() for p in sorted(folder.pop().iterdir())) == plain()
+    assert all(p.read_bytes() == b for p, b in old.items())
+    write(0, 1)
+    assert plain() == b""

@@ -131,3 +131,14 @@ def test_summarize_decimal_column(spark):
 
     df = spark.createDataFrame([(decimal.Decimal(10**30),), (decimal.Decimal(5),)], "value decimal(38,0)")
     assert int(summarize(df).first().total) == 10**30 + 5
+
+
+def test_an_overflowing_total_is_an_error_and_not_zero(spark):
+    from pyspark.sql import functions as F
+
+    from intstats.functions.summary import whole_total
+
+    null = F.lit(None).cast("decimal(38,0)")
+    assert spark.range(1).select(whole_total(null, F.lit(0)).alias("t")).first().t is None
+    with pytest.raises(Exception, match="2\\^47"):
+        spark.range(1).select(whole_total(null, F.lit(5)).alias("t")).collect()

@@ -22,3 +22,20 @@ def test_running_offsets_match_prefix_sums(spark, slices):
         want[(g, path, fid)] = acc.get(g, 0)
         acc[g] = acc.get(g, 0) + size
     assert got == want
+
+
+def test_offsets_with_a_carried_column_and_no_shared_exchange(spark):
+    from pyspark.sql import functions as F
+
+    from intstats.operators.offsets import running_offsets
+
+    rows = spark.range(400_000).select(
+        (F.col("id") % 3).alias("g"), "id", (F.col("id") % 7).alias("size"), F.col("id").cast("string").alias("note")
+    )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = running_offsets(rows, ["g"], ["id"], "size", num_slices=8).toPandas().sort_values(["g", "id"])
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    want = got.groupby("g")["size"].cumsum() - got["size"]
+    assert len(got) == 400_000 and (got["offset"] == want).all() and (got["note"] == got["id"].astype(str)).all()
