@@ -30,7 +30,7 @@ from intstats.llm.text import batch_of, in_tasks, saved
 CLASSES = 128
 ACCURACY = 0.25
 #: Words, and parts of words, whose tokens a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 #: Longer ones seldom come again, and would only push others out.
 LONGEST = 14
 
