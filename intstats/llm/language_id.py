@@ -59,8 +59,12 @@ def learn_languages(labelled: DataFrame, id_column: str = "doc_id", text_column:
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
+    # of a large language, only the hashes that can be among the first are ranked: four times as many as needed
+    sizes = rows.groupBy("lang").count().where(F.col("count") > 4 * TRAINING_TEXTS).collect()
+    least = [F.when(F.col("lang") == r["lang"], F.lit((4 * TRAINING_TEXTS << 64) // r["count"] - (1 << 63))) for r in sizes]
+    early = rows.select("id", "lang").where(F.xxhash64("id") <= F.coalesce(*least, F.lit((1 << 63) - 1)))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = saved(rows.select("id", "lang").withColumn("nth", nth).where(F.col("nth") <= TRAINING_TEXTS).select("id").distinct(), "language-sample")
+    chosen = saved(early.withColumn("nth", nth).where(F.col("nth") <= TRAINING_TEXTS).select("id").distinct(), "language-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, bounds in text_slices(batches):
