@@ -57,6 +57,8 @@ def chunked_records(
 
     ``carry`` names request columns copied onto every generated row, so that
     nothing has to be joined back to the (much larger) generated records.
+    Records come in the order of ``carry``, ``key`` and ``pos``: the small
+    chunk rows are range-partitioned and sorted before they are expanded.
     """
     C = int(chunk_records)
     carry = tuple(carry)
@@ -72,7 +74,8 @@ def chunked_records(
     )
     spark = requests.sparkSession
     total = chunks.agg(F.count(F.lit(1))).first()[0] or 0
-    spread = chunks.repartition(_parallelism(spark, int(total)), key, "chunk")
+    order = [*carry, key, "chunk"]
+    spread = chunks.repartitionByRange(_parallelism(spark, int(total)), *order).sortWithinPartitions(*order)
     lo = F.col("chunk") * C
     hi = F.least((F.col("chunk") + 1) * C, F.col("count")) - 1
     recs = spread.select(key, *carry, "seed", F.explode(F.sequence(lo, hi)).alias("pos"))

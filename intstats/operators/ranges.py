@@ -3,10 +3,10 @@
 A request ``[start_byte, end_byte)`` of a file covers record ``k`` when
 ``start_byte <= 4k < end_byte`` (a null end means end of file).  Joining
 requests to records on ``file_id`` alone would pair every request with every
-record of its file; instead both sides are keyed by a record bucket
-(``pos div bucket_records``), each request is exploded over the buckets it
-touches (in two stages, so a huge range is expanded by many tasks), and the
-join runs on ``(file_id, bucket)`` with the exact range as a filter.
+record of its file; instead each request is exploded over the pages of the
+file it touches (in two stages, so a huge range is expanded by many tasks), the
+join runs on ``(file_id, page)``, and only the requested records of a page are
+decoded.  A bucket is the records of one page.
 Summaries of a request need no per-bucket rows at all: the fully covered
 buckets are tiled by aligned blocks of a multi-level summary (each level
 merging 16 blocks of the one below), and only the two edge buckets are read
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from intstats.functions.summary import TOTAL_TYPE, summary_aggs
 from intstats.operators.aggregates import block_summaries
-
-DEFAULT_BUCKET_RECORDS = 4096
+from intstats.operators.segments import DEFAULT_PAGE_BYTES, page_records
 
 
 def request_ranges(requests: DataFrame, lengths: DataFrame, known_files: DataFrame) -> DataFrame:
@@ -51,7 +50,7 @@ def request_ranges(requests: DataFrame, lengths: DataFrame, known_files: DataFra
 
 
 DEFAULT_FANOUT = 16
-DEFAULT_LEVELS = 8  # top blocks hold 4096 * 16^7 records (4 TiB of records): a request needs at most ~250 blocks
+DEFAULT_LEVELS = 8  # top blocks hold 16384 * 16^7 records (16 TiB): a request needs at most ~250 blocks
 CHUNK_BUCKETS = 256  # buckets per chunk when a request is exploded in two stages
 
 
@@ -90,20 +89,22 @@ def _request_buckets(ranges: DataFrame, bucket_records: int) -> DataFrame:
     return chunks.select("request_id", "file_id", "first", "stop", F.explode(F.sequence(lo, hi)).alias("bucket"))
 
 
-def requested_records(ranges: DataFrame, records: DataFrame, bucket_records: int = DEFAULT_BUCKET_RECORDS) -> DataFrame:
-    """``request_id, pos, value`` for every present record a request covers.
+def _records_in_pages(requests: DataFrame, pages: DataFrame, page_bytes: int) -> DataFrame:
+    """``request_id, pos, value`` for requests cut by page (``request_id, file_id, first, stop, bucket``).
 
-    The exploded request side grows with the requested lengths, not with the
-    requests table Spark's size estimate sees, so the join is pinned to a
-    shuffled sort-merge join (with skew splitting) rather than a broadcast.
+    The requests meet whole pages, which are already distributed by
+    ``(file_id, page)``, and only requested records are decoded.  The request
+    side grows with the requested lengths, not with the requests table Spark's
+    size estimate sees, so the join is pinned to a sort-merge join (with skew
+    splitting) rather than a broadcast.
     """
-    B = bucket_records
-    rb = _request_buckets(ranges, B).hint("merge")
-    recs = records.withColumn("bucket", F.floor(F.col("pos") / B).cast("bigint"))
-    j = rb.join(recs, ["file_id", "bucket"])
-    return j.where((F.col("pos") >= F.col("first")) & (F.col("pos") < F.col("stop"))).select(
-        "request_id", "pos", "value"
-    )
+    met = requests.withColumnRenamed("bucket", "page").hint("merge").join(pages, ["file_id", "page"])
+    return page_records(met, page_bytes, ("request_id",), F.col("first"), F.col("stop")).drop("file_id")
+
+
+def requested_records(ranges: DataFrame, pages: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
+    """``request_id, pos, value`` for every present record a request covers, from resolved pages."""
+    return _records_in_pages(_request_buckets(ranges, page_bytes // 4), pages, page_bytes)
 
 
 def level_summaries(records: DataFrame, bucket_records: int, fanout: int, levels: int) -> DataFrame:
@@ -171,8 +172,8 @@ def _cover(ranges: DataFrame, bucket_records: int, fanout: int, levels: int) ->
 
 def request_summaries(
     ranges: DataFrame,
-    records: DataFrame,
-    bucket_records: int = DEFAULT_BUCKET_RECORDS,
+    pages: DataFrame,
+    page_bytes: int = DEFAULT_PAGE_BYTES,
     fanout: int = DEFAULT_FANOUT,
     levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
@@ -183,8 +184,8 @@ def request_summaries(
     partly covered edge buckets are read.  For ``'ok'`` requests with no
     covered record: ``(0, 0, 4294967296, 0)``; other statuses give nulls.
     """
-    B = bucket_records
-    blocks = level_summaries(records, B, fanout, levels)
+    B = page_bytes // 4
+    blocks = level_summaries(page_records(pages, page_bytes), B, fanout, levels)
     from_full = _cover(ranges, B, fanout, levels).join(blocks, ["file_id", "level", "block"]).select(
         "request_id", "n_records", "total", "min_value", "max_value"
     )
@@ -200,11 +201,7 @@ def request_summaries(
         )
     )
     edges = ok.select("request_id", "file_id", "first", "stop", F.explode(edge_buckets).alias("bucket"))
-    recs = records.withColumn("bucket", F.floor(F.col("pos") / B).cast("bigint"))
-    edge_recs = edges.join(recs, ["file_id", "bucket"]).where(
-        (F.col("pos") >= F.col("first")) & (F.col("pos") < F.col("stop"))
-    )
-    from_edges = edge_recs.groupBy("request_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
+    from_edges = _records_in_pages(edges, pages, page_bytes).groupBy("request_id").agg(*summary_aggs("value", count_name="n_records", uint32=True))
     parts = from_full.unionByName(from_edges.select("request_id", "n_records", "total", "min_value", "max_value"))
     merged = parts.groupBy("request_id").agg(
         F.sum("n_records").cast("bigint").alias("n_records"),

@@ -22,7 +22,7 @@ records are decoded.  One shuffle of the payload bytes, JVM-side throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from intstats.functions.summary import summary_aggs, with_identity
@@ -114,8 +114,18 @@ def resolve_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def page_records(pages: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
-    """Present records of resolved pages: ``file_id, pos, value``.
+def page_records(
+    pages: DataFrame,
+    page_bytes: int = DEFAULT_PAGE_BYTES,
+    carry: tuple[str, ...] = (),
+    first: Column | None = None,
+    stop: Column | None = None,
+) -> DataFrame:
+    """Present records of resolved pages: ``file_id, *carry, pos, value``.
+
+    ``carry`` names columns of ``pages`` to copy onto every record, so that
+    nothing has to be joined to the decoded records; with ``first`` and
+    ``stop`` only records ``first <= pos < stop`` are decoded.
 
     A record is emitted only when its four bytes are covered.  Record indices
     are exploded first and decoded by ordinary expressions, so the explode,
@@ -124,16 +134,21 @@ def page_records(pages: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> Data
     coverage test is wrapped in ``coalesce`` so that Catalyst does not infer
     a not-null filter on the mask and evaluate the mask fold twice.
     """
-    P = _check_page(page_bytes)
-    per_page = P // 4
-    idx = F.explode(F.expr("if(size >= 4, sequence(0, (size div 4) - 1), array())")).alias("i")
+    begin = F.col("page") * (_check_page(page_bytes) // 4)
+    low, high = F.lit(0).cast("bigint"), F.expr("size div 4")
+    if first is not None:
+        low = F.greatest(first - begin, low)
+    if stop is not None:
+        high = F.least(stop - begin, high)
+    inside = F.when(low < high, F.sequence(low.cast("int"), (high - 1).cast("int"))).otherwise(F.array().cast("array<int>"))
     covered = F.coalesce(F.expr("substring(mask, 4 * i + 1, 4) = X'01010101'"), F.lit(False))
     return (
-        pages.select("file_id", "page", "buf", "mask", idx)
+        pages.select("file_id", "page", *carry, "buf", "mask", F.explode(inside).alias("i"))
         .where(covered)
         .select(
             "file_id",
-            (F.col("page") * per_page + F.col("i")).cast("bigint").alias("pos"),
+            *carry,
+            (begin + F.col("i")).cast("bigint").alias("pos"),
             F.expr("cast(conv(hex(substring(buf, 4 * i + 1, 4)), 16, 10) as bigint)").alias("value"),
         )
     )
@@ -211,26 +226,6 @@ def file_coverage(segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) ->
     )
 
 
-def received_bytes(segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
-    """``file_id, received_bytes``: distinct covered byte positions per file.
-
-    Uses only piece spans, never payload bytes: the union length of each page's
-    spans is folded over the spans sorted by start, then summed per file.
-    """
-    spans = _cut(segments, page_bytes, with_bytes=False)
-    per_page = spans.groupBy("file_id", "page").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    union = F.expr(
-        "aggregate(array_sort(spans), named_struct('covered', 0L, 'reach', 0L),"
-        " (a, s) -> named_struct('covered', a.covered + greatest(0L, s.end - greatest(cast(s.start as bigint), a.reach)),"
-        "                        'reach', greatest(a.reach, cast(s.end as bigint)))).covered"
-    )
-    return (
-        per_page.select("file_id", union.alias("covered"))
-        .groupBy("file_id")
-        .agg(F.sum("covered").cast("bigint").alias("received_bytes"))
-    )
-
-
 def file_summaries(
     segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES, records: DataFrame | None = None
 ) -> DataFrame:

@@ -350,13 +350,12 @@ def scan_dataset(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAU
         "dataset_id", "file_id", "path", F.floor(F.coalesce("file_length", F.lit(0)) / 4).cast("bigint").alias("slots")
     )
     based = running_offsets(slots, ["dataset_id"], ["path", "file_id"], "slots", out="base")
-    recs = S.page_records(pages, page_bytes)
-    j = recs.join(based.select("file_id", "dataset_id", "base"), "file_id")
-    return j.select("dataset_id", (F.col("base") + F.col("pos")).alias("pos"), "file_id", "value")
+    placed = pages.join(based.select("file_id", "dataset_id", "base"), "file_id")
+    return S.page_records(placed, page_bytes, ("dataset_id", "base")).select("dataset_id", (F.col("base") + F.col("pos")).alias("pos"), "file_id", "value")
 
 
 def _requested(spark: SparkSession, tables_dir: str, page_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """Request ranges and the records of the files valid requests name.
+    """Request ranges and the resolved pages of the files valid requests name.
 
     Only those files are rebuilt, and their lengths come from the rebuilt
     pages, so the payloads are read once.
@@ -367,21 +366,21 @@ def _requested(spark: SparkSession, tables_dir: str, page_bytes: int) -> tuple[D
     wanted = requests.where(aligned).select("file_id").distinct()
     pages = S.resolve_pages(seg.join(wanted, "file_id", "left_semi"), page_bytes)
     ranges = R.request_ranges(requests, S.page_extents(pages, page_bytes), S.file_ids(seg))
-    return ranges, S.page_records(pages, page_bytes)
+    return ranges, pages
 
 
 def scan_byte_range(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES) -> DataFrame:
     """Per byte-range request: the records of its file starting inside the range."""
-    ranges, records = _requested(spark, tables_dir, page_bytes)
-    return R.requested_records(ranges, records)
+    ranges, pages = _requested(spark, tables_dir, page_bytes)
+    return R.requested_records(ranges, pages, page_bytes)
 
 
 def range_request_summaries(
     spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES
 ) -> DataFrame:
     """Per byte-range request: status and the exact summary of the records it covers."""
-    ranges, records = _requested(spark, tables_dir, page_bytes)
-    return R.request_summaries(ranges, records)
+    ranges, pages = _requested(spark, tables_dir, page_bytes)
+    return R.request_summaries(ranges, pages, page_bytes)
 
 
 def verify_split_invariance(
@@ -390,11 +389,10 @@ def verify_split_invariance(
     """Per file: merge summaries of the four-way byte-range split and compare with the whole file."""
     seg = _segments(spark, tables_dir)
     pages = S.resolve_pages(seg, page_bytes)
-    recs = S.page_records(pages, page_bytes)
     split = R.quarter_ranges(S.with_all_files(seg, S.page_extents(pages, page_bytes)))
+    recs = S.page_records(pages.join(split.select("file_id", "chunk"), "file_id"), page_bytes, ("chunk",))
     per_range = (
-        recs.join(split.select("file_id", "chunk"), "file_id")
-        .withColumn("range", R.range_index())
+        recs.withColumn("range", R.range_index())
         .groupBy("file_id", "range")
         .agg(*summary_aggs("value", uint32=True))
     )

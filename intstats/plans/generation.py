@@ -9,7 +9,7 @@ from intstats.functions.summary import summary_aggs, with_identity
 from intstats.operators.generate import chunked_records, spec_counts
 from intstats.operators.latest import latest_by
 from intstats.session import fresh_dir
-from intstats.sources import binary
+from intstats.sources import binary, versioned
 from intstats.sources.tables import load
 
 GIB = float(1 << 30)
@@ -70,10 +70,7 @@ def write_generated(specs: DataFrame, storage_root: str | None = None) -> DataFr
     ok = accepted_specs(specs).withColumn("target_dir", resolve_target(F.col("target_path"), storage_root))
     winners = latest_by(ok.select("target_dir", "requested_at", "spec_id", "seed", "count"), ["target_dir"], ["requested_at", "spec_id"])
     rows = chunked_records(winners.select("spec_id", "target_dir", "seed", "count"), carry=("target_dir",))
-    ordered = rows.select("target_dir", "pos", "value").repartitionByRange("target_dir", "pos").sortWithinPartitions(
-        "target_dir", "pos"
-    )
-    ordered.write.format(binary.FORMAT_NAME).option("targetColumn", "target_dir").mode("overwrite").save()
+    rows.select("target_dir", "value").write.format(binary.FORMAT_NAME).option("targetColumn", "target_dir").mode("overwrite").save()
     for r in winners.where(F.col("count") == 0).select("target_dir").toLocalIterator():
         binary.write_empty_sequence(r.target_dir)
     return ok.select(
@@ -88,12 +85,15 @@ def write_generated(specs: DataFrame, storage_root: str | None = None) -> DataFr
 def generate_dataset(spark: SparkSession, tables_dir: str, storage_root: str | None = None) -> DataFrame:
     """The generator end to end: reject bad requests, write each target, report sizes.
 
+    Rejected requests and their reasons are published as a table in
+    ``_rejected`` beside the targets.
+
     ``storage_root`` maps URI targets into a real folder; by default a fresh
     folder under the session's shared folder.
     """
     root = storage_root or fresh_dir(spark, "generate_dataset")
-    report = write_generated(_specs(spark, tables_dir), root)
-    return report
+    versioned.publish(gen_spec_faults(spark, tables_dir), f"{root.rstrip('/')}/_rejected")
+    return write_generated(_specs(spark, tables_dir), root)
 
 
 def generate_then_summarize(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,9 +103,7 @@ def generate_then_summarize(spark: SparkSession, tables_dir: str, out_dir: str |
     ok = accepted_specs(_specs(spark, tables_dir)).select("spec_id", "seed", "count")
     recs = chunked_records(ok)
     binary.ensure_folder(out)
-    recs.repartitionByRange("spec_id", "pos").sortWithinPartitions("spec_id", "pos").write.format(
-        binary.FORMAT_NAME
-    ).option("partitionColumn", "spec_id").mode("overwrite").save(out)
+    recs.select("spec_id", "value").write.format(binary.FORMAT_NAME).option("partitionColumn", "spec_id").mode("overwrite").save(out)
     back = spark.read.format(binary.FORMAT_NAME).option("perChild", True).option("withSource", True).load(out)
     per_spec = back.select(
         F.regexp_extract("source", r"^spec_id=(-?\d+)$", 1).cast("bigint").alias("spec_id"), "value"

@@ -69,7 +69,7 @@ def merge_reports(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame
     base = f"{root.rstrip('/')}/reports"
     paths = [f"{base}/merge={m}" for m in ptr.get("merges", [])]
     if paths:
-        logged = spark.read.option("basePath", base).parquet(*paths).select(*cols)
+        logged = spark.read.schema(REPORT_COLUMNS).option("basePath", base).parquet(*paths).select(*cols)
         reports = logged.join(touched, "dataset_id", "left_semi").unionByName(new)
     else:
         reports = new
@@ -206,7 +206,7 @@ def compact_reports(spark: SparkSession, root: str) -> DataFrame:
     base = f"{root.rstrip('/')}/reports"
     merge_no = int(ptr["merge_no"]) + 1
     name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
-    logged = spark.read.option("basePath", base).parquet(*[f"{base}/merge={m}" for m in ptr["merges"]]).select(*cols)
+    logged = spark.read.schema(REPORT_COLUMNS).option("basePath", base).parquet(*[f"{base}/merge={m}" for m in ptr["merges"]]).select(*cols)
     latest_block_reports(logged).select(*cols).write.mode("errorifexists").partitionBy("dataset_id").parquet(
         f"{base}/merge={name}"
     )

@@ -65,3 +65,13 @@ def test_encode_reports_refused_count(spark):
     raw = spark.read.parquet(os.path.join(d, "readings.parquet"))
     assert len(rows) == raw.count()
     assert sum(1 for r in rows if r.encoded is None) == refused + raw.where("value IS NULL").count()
+
+
+def test_rejected_generation_requests_are_published(spark, scratch):
+    from intstats.plans import generation
+    from intstats.sources import versioned
+
+    d = data_dir("sf0.001")
+    generation.generate_dataset(spark, d, storage_root=scratch)
+    rejected = versioned.read_current(spark, f"{scratch}/_rejected")
+    assert sorted(rejected.collect()) == sorted(generation.gen_spec_faults(spark, d).collect()) != []

@@ -52,6 +52,13 @@ def test_report_merges_equal_full_merge(spark, scratch):
         assert rows(got.collect()) == want
 
 
+def test_first_report_batch_may_be_empty(spark, scratch):
+    reports = _reports(spark)
+    assert upserts.merge_reports(spark, reports.limit(0), scratch).isEmpty()
+    got = upserts.merge_reports(spark, reports, scratch)
+    assert rows(got.collect()) == rows(merge_block_reports(latest_block_reports(reports)).collect())
+
+
 def _segments(spark):
     rnd = random.Random(8)
     segs, sid = [], 0
