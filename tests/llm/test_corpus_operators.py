@@ -210,3 +210,19 @@ def test_licenses(spark, docs):
     assert all("icense" in texts[r.doc_id][r.start : r.end] or "ermission" in texts[r.doc_id][r.start : r.end] for r in got)
     assert licenses.find_licenses(docs).count() == 0
     assert all(any(a in pattern.replace("licen[cs]e", "licence") for a in licenses.ANCHORS) for pattern in licenses.SENTENCES.values())
+
+
+def test_language_sample_of_a_large_language(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from intstats.llm import language_id
+
+    # made-up texts: one language with far more of them than the sample takes, and one with few
+    docs = spark.range(400).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("word "), F.hex("id")).alias("text"), F.when(F.col("id") < 390, "aa").otherwise("bb").alias("lang")
+    )
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 20)
+    first = docs.where("lang = 'aa'").orderBy(F.xxhash64("doc_id")).limit(20).union(docs.where("lang = 'bb'"))
+    got, want = language_id.learn_languages(docs), language_id.learn_languages(first)
+    assert got.languages == want.languages == ["aa", "bb"]
+    assert (got.log_likelihood == want.log_likelihood).all()
