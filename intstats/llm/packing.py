@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import os
-import struct
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator
 from string import ascii_lowercase
@@ -30,7 +30,7 @@ from intstats.llm.text import batch_of, in_tasks, saved
 CLASSES = 128
 ACCURACY = 0.25
 #: Words, and parts of words, whose tokens a worker remembers.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 19
 #: Longer ones seldom come again, and would only push others out.
 LONGEST = 14
 
@@ -51,8 +51,8 @@ def _split_pattern(definition: dict) -> str | None:
     return split["pattern"].get("Regex") if plain else None
 
 
-def _word_tokens(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a word to its token ids as little-endian 32-bit bytes, kept for later tasks.
+def _text_tokens(definition: str) -> Callable[[bytes], bytes]:
+    """A function from a text to its token ids as little-endian 32-bit bytes, kept for later tasks.
 
     Words are split as the tokenizer would, so that its model runs once for
     each distinct part; unusual words go through the whole tokenizer.
@@ -69,40 +69,51 @@ def _word_tokens(definition: str) -> Callable[[bytes], bytes]:
     letters_stay = bool(parts_of) and parts_of(ascii_lowercase) == [ascii_lowercase]
     special = [t["content"] for t in parsed["added_tokens"]]
     as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    # the model reads bytes as characters; these are those of each plain character
+    letters = {c: as_bytes(chr(c))[0][0] for c in range(0x80, 0x180)}
 
     class Remembered(dict):
-        def __setitem__(self, word, ids: bytes) -> None:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            super().__setitem__(word, ids)
+        """The last results: when full, those not asked for again since the time before go."""
+
+        older: dict = {}
+
+        def remember(self, word, ids: bytes) -> bytes:
+            if len(word) <= LONGEST:
+                if len(self) >= REMEMBERED // 2:
+                    self.older = dict(self)
+                    self.clear()
+                self[word] = ids
+            return ids
+
+        def __missing__(self, word) -> bytes:
+            return self.remember(word, self.older.get(word) or self.tokens(word))
 
     class Parts(Remembered):
-        def __missing__(self, part: str) -> bytes:
-            ids = [t.id for t in model.tokenize(part if part.isascii() else as_bytes(part)[0][0])]
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-            if len(part) <= LONGEST:
-                self[part] = packed
-            return packed
+        def tokens(self, part: str) -> bytes:
+            return array("I", [t.id for t in model.tokenize(part if part.isascii() else part.translate(letters))]).tobytes()
 
     parts = Parts()
 
     class Words(Remembered):
-        def __missing__(self, word: bytes) -> bytes:
+        def tokens(self, word: bytes) -> bytes:
             if letters_stay and word.isalpha():
-                ids = parts[word.lower().decode()]
-                if len(word) <= LONGEST:
-                    self[word] = ids
-                return ids
+                return parts[word.lower().decode()]
             text = word.decode()
             if parts_of and _PLAIN.fullmatch(text) and not any(s in text for s in special):
-                ids = b"".join([parts[p] for p in parts_of(text.lower())])
-            else:
-                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(word) <= LONGEST:
-                self[word] = ids
-            return ids
+                return b"".join([parts[p] for p in parts_of(text.lower())])
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    tokens_of = Words().__getitem__
+    # special tokens are special only as they are written, and an accent (first byte CC or CD) may join just one case
+    cased = [b"\xcc", b"\xcd", *(s.lower().encode() for s in special)]
+
+    def text_tokens(text: bytes) -> bytes:
+        if parts_of:
+            lower = text.lower()
+            text = text if any(c in lower for c in cased) else lower
+        return b"".join(map(tokens_of, text.split()))
 
-    _tokenizers[key] = Words().__getitem__
+    _tokenizers[key] = text_tokens
     return _tokenizers[key]
 
 
@@ -121,11 +132,11 @@ def tokenized_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_tokens(definition)
+        tokens = _text_tokens(definition)
         for rows in batches:
             at, starts, parts = [], [], []
             for i, text in enumerate(rows.column("text").cast(pa.binary())):
-                ids = b"".join(map(tokens, (text.as_py() or b"").split())) + end
+                ids = tokens(text.as_py() or b"") + end
                 for start in range(0, len(ids), 4 * capacity):
                     at.append(i)
                     starts.append(start // 4)

@@ -98,6 +98,19 @@ def test_plan_uses_every_piece_once(lengths):
     assert used == Counter(lengths)
 
 
+def test_tokens_of_odd_words():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        tokens = packing._text_tokens(f.read())
+    accented = [chr(letter) + chr(mark) + "x" for letter in range(65, 91) for mark in range(0x300, 0x370)]
+    others = ["<|ENDOFTEXT|> A <|endoftext|>B", "\u0130stanbul \u0391\u03a3.", "don'T we'LL", "Se\u00d1or, 12%%%", "x" * 5000, ""]
+    whole = Tokenizer.from_file(path)
+    for text in accented + others:
+        assert np.frombuffer(tokens(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_language_model_is_a_distribution_and_counts_words(docs, empty):
     held_out = F.col("doc_id") % 5 == 1
     got = {r.doc_id: r for r in language_model.score_texts(docs.dropDuplicates(["doc_id"]), held_out).collect()}
