@@ -22,7 +22,7 @@ records are decoded.  One shuffle of the payload bytes, JVM-side throughout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from intstats.functions.summary import summary_aggs, with_identity
@@ -226,6 +226,51 @@ def file_coverage(segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES) ->
     )
 
 
+def _join_touching(runs: DataFrame, *keys: Column | str) -> DataFrame:
+    """Join the runs ``[start, stop)`` of a group that overlap or touch."""
+    order = Window.partitionBy(*keys).orderBy("start")
+    reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = runs.withColumn("opens", F.when(F.coalesce(F.col("start") > reach, F.lit(True)), F.col("start")))
+    first = F.max("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = opened.withColumn("first", first).groupBy("file_id", "first").agg(F.max("stop").alias("stop"))
+    return joined.select("file_id", F.col("first").alias("start"), "stop")
+
+
+def covered_runs(segments: DataFrame, block_bytes: int = 1 << 26) -> DataFrame:
+    """``file_id, start, stop``: the longest unbroken runs of arrived bytes, ``stop`` exclusive.
+
+    Only offsets and lengths move.  Runs are joined within blocks of a file
+    first, so that no task sorts all segments of a huge file; what is left
+    for the whole file is about one run per block and gap.
+    """
+    stop = F.col("byte_offset") + F.length("payload")
+    spans = usable_segments(segments).where(F.length("payload") > 0).select("file_id", F.col("byte_offset").alias("start"), stop.alias("stop"))
+    spans = spans.groupBy("file_id", "start").agg(F.max("stop").alias("stop"))
+    blocks = _join_touching(spans, "file_id", F.floor(F.col("start") / block_bytes))
+    return _join_touching(blocks, "file_id")
+
+
+def missing_ranges(files: DataFrame, segments: DataFrame) -> DataFrame:
+    """``file_id, start_byte, end_byte``: what has to be sent again of each file in ``files``.
+
+    ``files`` has ``file_id`` and ``declared_bytes`` (null: unknown).  A file
+    should be as long as declared, or as its furthest arrived byte if that is
+    more.  A 4-byte record that lacks any byte is missing whole; ranges are as
+    long as possible, start at a record and end with the file at the latest.
+    """
+    runs = covered_runs(segments)
+    reach = runs.groupBy("file_id").agg(F.max("stop").alias("reach"))
+    length = F.greatest(F.coalesce("declared_bytes", F.lit(0)), F.coalesce("reach", F.lit(0))).cast("bigint")
+    lengths = files.join(reach, "file_id", "left").select("file_id", length.alias("length"))
+    # whole records of each run; a shorter last record is whole if the file ends there
+    last = F.when(F.col("stop") == F.col("length"), F.expr("(stop + 3) div 4")).otherwise(F.expr("stop div 4"))
+    whole = runs.join(lengths, "file_id").select("file_id", "length", F.expr("(start + 3) div 4").alias("first"), last.alias("last"))
+    ends = lengths.select("file_id", "length", F.expr("(length + 3) div 4").alias("first"), F.lit(None).cast("bigint").alias("last"))
+    before = F.lag("last", 1, 0).over(Window.partitionBy("file_id").orderBy("first", F.col("last").asc_nulls_last()))
+    gaps = whole.where("first < last").union(ends).withColumn("before", before).where("before < first")
+    return gaps.select("file_id", (4 * F.col("before")).alias("start_byte"), F.least(4 * F.col("first"), "length").alias("end_byte"))
+
+
 def file_summaries(
     segments: DataFrame, page_bytes: int = DEFAULT_PAGE_BYTES, records: DataFrame | None = None
 ) -> DataFrame:

@@ -125,6 +125,18 @@ SELECT file_id, declared_bytes, file_length, received_bytes, file_length - recei
 FROM c
 """
 
+MISSING_RANGES_SQL = f"""
+WITH arrived AS ({FILE_BYTES_SQL}),
+reach AS (SELECT file_id, max(bpos) + 1 AS reach FROM arrived GROUP BY 1),
+lengths AS (SELECT file_id, greatest(coalesce(declared_bytes, 0), coalesce(reach, 0)) AS n FROM bin_files LEFT JOIN reach USING (file_id)),
+slots AS (SELECT file_id, n, unnest(generate_series(0, (n + 3) // 4 - 1)) AS k FROM lengths),
+got AS (SELECT file_id, bpos // 4 AS k, count(*) AS bytes FROM arrived GROUP BY 1, 2),
+missing AS (
+  SELECT file_id, n, k, k - row_number() OVER (PARTITION BY file_id ORDER BY k) AS run
+  FROM slots LEFT JOIN got USING (file_id, k) WHERE coalesce(bytes, 0) < least(4, n - 4 * k))
+SELECT file_id, 4 * min(k) AS start_byte, least(4 * max(k) + 4, any_value(n)) AS end_byte FROM missing GROUP BY file_id, run
+"""
+
 SCAN_DATASET_SQL = f"""
 WITH f AS (
   SELECT b.dataset_id, b.file_id, b.path, coalesce(l.file_length, 0) // 4 AS slots
@@ -321,6 +333,11 @@ def file_completeness(spark: SparkSession, tables_dir: str, page_bytes: int = S.
     )
 
 
+def missing_byte_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte ranges of each catalogued file that never arrived, ready to be requested again."""
+    return S.missing_ranges(load(spark, tables_dir, "bin_files"), _segments(spark, tables_dir))
+
+
 def dataset_summaries(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAULT_PAGE_BYTES) -> DataFrame:
     """Per dataset: catalogued files, present records, exact sum, min and max over its files."""
     recs = S.file_records(_segments(spark, tables_dir), page_bytes)

@@ -79,3 +79,13 @@ def test_hot_position_reloaded_many_times(spark):
     cur = {(r.dataset_id, r.pos): (r.reading_id, r.value) for r in current_readings(df).collect()}
     assert cur[(1, 0)] == (99999, None)
     assert len(cur) == 51
+
+
+def test_missing_ranges_do_not_depend_on_blocks(spark):
+    rows = [(1, 0, b"abcd"), (1, 4, b"ab"), (1, 9, b"abcdefg"), (1, 9, b"abcdefg"), (1, 12, b"abcdefghi"), (2, 3, b"a"), (3, -4, b"abcd"), (3, 0, None)]
+    segments = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "segment_id long, file_id long, byte_offset long, payload binary")
+    files = spark.createDataFrame([(1, 30), (2, None), (3, 6), (4, 0), (5, None)], "file_id long, declared_bytes long")
+    for block in (1, 5, 1 << 26):
+        runs = sorted(map(tuple, S.covered_runs(segments, block).collect()))
+        assert runs == [(1, 0, 6), (1, 9, 21), (2, 3, 4)]
+    assert sorted(map(tuple, S.missing_ranges(files, segments).collect())) == [(1, 4, 12), (1, 20, 30), (2, 0, 4), (3, 0, 6)]
