@@ -32,8 +32,8 @@ _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (REGISTERS, 2), dtype=
 
 #: Groups of ids that a broadcast table can name.
 ID_GROUPS = 1 << 20
-#: Members of a bucket that are compared with all others of it in one group.
-FRAGMENT = 1024
+#: Members of a bucket in one fragment, and shingles they have in all; two fragments are compared at a time.
+FRAGMENT, FRAGMENT_SHINGLES = 1024, 1 << 22
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndarray]:
@@ -119,7 +119,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def band_members(classes: DataFrame) -> DataFrame:
-    """One row (bucket, id) for every band of every class."""
+    """One row (bucket, id, n) for every band of every class."""
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -127,9 +127,10 @@ def band_members(classes: DataFrame) -> DataFrame:
             key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2])
             for i in range(BAND_SIZE):
                 key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, i])
-            yield batch_of(bucket=key.ravel().view(np.int64), id=rows.column("id").take(pa.array(np.repeat(np.arange(len(key)), BANDS))))
+            own = pa.array(np.repeat(np.arange(len(key)), BANDS))
+            yield batch_of(bucket=key.ravel().view(np.int64), id=rows.column("id").take(own), n=rows.column("n").take(own))
 
-    return in_tasks(classes.select("id", "sketch"), band, f"bucket bigint, id {classes.schema['id'].dataType.simpleString()}")
+    return in_tasks(classes, band, f"bucket bigint, id {classes.schema['id'].dataType.simpleString()}, n bigint")
 
 
 def full_sets(ids: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -216,7 +217,7 @@ def near_duplicates(
     classes = saved(classes.dropDuplicates(["id"]).select("id", "n", "sketch"), "near-duplicate-classes")
 
     members = band_members(classes)
-    shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count("*").alias("members"))
+    shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
     shared = shared.where("leader < last").drop("last")
     buckets = saved(members.join(shared, "bucket"), "near-duplicate-buckets")
 
@@ -245,46 +246,72 @@ def near_duplicates(
     return found.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), kept.alias("kept"))
 
 
+def bucket_tiles(placed: DataFrame) -> DataFrame:
+    """Deal the members of each bucket into tiles of two fragments, so that all pairs worth comparing meet.
+
+    ``placed`` has bucket, id, root, n and ``other``, which tells members
+    outside the component of the bucket's leader.  These others and the rest
+    are split into fragments apart.  Each fragment of others meets every
+    fragment after it; the rest are never compared among themselves.  Buckets
+    without others have no tiles.
+    """
+    pieces = lambda own: F.ceil(F.greatest(F.count_if(own) / FRAGMENT, F.sum(F.when(own, F.col("n")).otherwise(0)) / FRAGMENT_SHINGLES)).cast("int")
+    sizes = placed.groupBy("bucket").agg(pieces(F.col("other")).alias("first"), pieces(~F.col("other")).alias("rest")).where("first > 0")
+    own = F.when(F.col("other"), F.pmod(F.xxhash64("id"), "first")).otherwise(F.col("first") + F.pmod(F.xxhash64("id"), "rest")).cast("int")
+    partners = F.sequence(F.lit(0), F.when(F.col("other"), F.col("first") + F.col("rest")).otherwise(F.col("first")) - 1)
+    rows = placed.join(sizes, "bucket").select("bucket", "id", "root", own.alias("own"), F.explode(partners).alias("partner")).where("own <> partner")
+    return rows.select("bucket", F.least("own", "partner").alias("one"), F.greatest("own", "partner").alias("two"), "id", "root", "own")
+
+
+def _likely_partners(key: tuple, table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a tile's first fragment, each with the rows of other components that its sketch may be near to."""
+    one, two = (x.as_py() for x in key[1:])
+    ids, root, n, own = (table.column(c).to_numpy() for c in ("id", "root", "n", "own"))
+    registers = _registers(table.column("sketch").chunk(0))
+    for i in np.flatnonzero(own == one):
+        # members of one fragment meet each other where it meets the next one
+        j = np.flatnonzero((root != root[i]) & ((own == two) | ((two == one + 1) & (ids > ids[i]))))
+        yield i, j[likely(np.broadcast_to(registers[i], (len(j), REGISTERS)), registers[j], np.full(len(j), float(n[i])), n[j].astype(float), percent)]
+
+
 def _links_between_components(
     buckets: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, shingle_words: int, percent: int
 ) -> DataFrame:
     """Links between classes that share a bucket and are not in the same component.
 
-    The members of a bucket that belong to its leader's component (one side)
-    meet all others (the other side), and the others meet each other.  A
-    large bucket is split into fragments: every member has its own, and the
-    other side goes to each.  Pairs are confirmed where they meet; of a
-    class's links into one component, one is returned, which connects as much
-    as all of them.
+    Sketches are compared first, tile by tile; only members that may have a
+    link get their full sets, and meet in the same tiles again.  Pairs are
+    confirmed where they meet; of a class's links into one component, one is
+    returned, which connects as much as all of them.
     """
     kind = classes.schema["id"].dataType.simpleString()
     root = lambda x: roots.select(F.col("a").alias(x), F.col("b").alias(f"{x}_root"))
     placed = buckets.join(root("id"), "id", "left").join(root("leader"), "leader", "left")
     placed = placed.withColumn("root", F.coalesce("id_root", "id")).withColumn("other", F.col("root") != F.coalesce("leader_root", "leader"))
-    mixed_buckets = placed.where("other").select("bucket").distinct()
-    fragments = F.ceil(F.col("members") / FRAGMENT).cast("int")
-    own = F.pmod(F.xxhash64("id"), fragments).cast("int")
-    copies = F.when(F.col("other"), F.sequence(F.lit(0), fragments - 1)).otherwise(F.array(own))
-    rows = placed.join(mixed_buckets, "bucket").select("bucket", "id", "root", "other", own.alias("own"), F.explode(copies).alias("fragment"))
-    rows = saved(rows, "near-duplicate-fragments")
-    rows = rows.join(classes, "id").join(full_sets(rows.select("id"), docs, shingle_words), "id")
+    tiles = bucket_tiles(placed)
+    columns = tiles.columns
+
+    def choose(key, table):
+        table = table.combine_chunks()
+        chosen = np.zeros(len(table), bool)
+        for i, j in _likely_partners(key, table, percent):
+            chosen[j] = True
+            chosen[i] |= len(j) > 0
+        return table.select(columns).filter(pa.array(chosen))
 
     def compare(key, table):
         table = table.combine_chunks()
-        ids, root, n = (table.column(c).to_numpy() for c in ("id", "root", "n"))
-        registers = _registers(table.column("sketch").chunk(0))
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
-        other = table.column("other").to_numpy()
-        here = table.column("own").to_numpy() == key[1].as_py()
-        found = [np.empty((0, 2), ids.dtype)]
-        for i in np.flatnonzero(other):
-            # others meet each other where the one with the larger id has its own fragment
-            j = np.flatnonzero((root != root[i]) & here & (~other | (ids > ids[i])))
-            j = j[likely(np.broadcast_to(registers[i], (len(j), REGISTERS)), registers[j], np.full(len(j), float(n[i])), n[j].astype(float), percent)]
+        root = table.column("root").to_numpy()
+        a, b = [], []
+        for i, j in _likely_partners(key, table, percent):
             j = j[linked(sets[i], [sets[x] for x in j], percent)]
-            j = j[np.unique(root[j], return_index=True)[1]]
-            found.append(np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])]))
-        pairs = np.concatenate(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return rows.groupBy("bucket", "fragment").applyInArrow(compare, f"a {kind}, b {kind}")
+            b += j[np.unique(root[j], return_index=True)[1]].tolist()
+            a += [i] * (len(b) - len(a))
+        ids = table.column("id")
+        return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+
+    tile = ["bucket", "one", "two"]
+    chosen = saved(tiles.join(classes, "id").groupBy(*tile).applyInArrow(choose, tiles.schema), "near-duplicate-tiles")
+    rows = chosen.join(classes, "id").join(full_sets(chosen.select("id"), docs, shingle_words), "id")
+    return rows.groupBy(*tile).applyInArrow(compare, f"a {kind}, b {kind}")
