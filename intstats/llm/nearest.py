@@ -52,11 +52,17 @@ class Node:
 
 
 class Search:
-    """The best ``k`` of ``vectors`` for each query, smaller ids first among equal scores."""
+    """The best ``k`` ids for each query, smaller ids first among equal scores.
+
+    An id with several vectors counts once, with the best of them.
+    """
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, k: int):
         order = np.argsort(ids, kind="stable")
         self.vectors, self.ids, self.k = vectors[order], ids[order], k
+        #: position of the first vector of each one's id, which stands for the id
+        self.first = np.searchsorted(self.ids, self.ids)
+        self.repeats = bool((self.ids[1:] == self.ids[:-1]).any())
         self.root = Node(self.vectors, np.arange(len(ids)), self.vectors.mean(axis=0))
 
     def best(self, queries: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,13 +86,20 @@ class Search:
 
     def _compare(self, rows: np.ndarray, r: Node) -> None:
         # of equal vectors, only the smallest ids can be among the best (one more, as a query leaves out itself)
-        points = r.points if r.radius else np.sort(r.points)[: self.k + 1]
+        points = r.points
+        if not r.radius:
+            points = np.sort(points)
+            points = points[np.unique(self.first[points], return_index=True)[1][: self.k + 1]]
         scores = self.queries[rows] @ self.vectors[points].T
         scores[self.own[rows][:, None] == self.ids[points]] = -np.inf
         worth = (scores >= self.scores[rows, -1:]).any(axis=1)
         rows = rows[worth]
         scores = np.hstack([self.scores[rows], scores[worth]])
-        found = np.hstack([self.found[rows], np.broadcast_to(points, (len(rows), len(points)))])
+        found = np.hstack([self.found[rows], np.broadcast_to(self.first[points], (len(rows), len(points)))])
+        if self.repeats:
+            order = np.lexsort((-scores, found), axis=1)
+            scores, found = np.take_along_axis(scores, order, axis=1), np.take_along_axis(found, order, axis=1)
+            scores[:, 1:][found[:, 1:] == found[:, :-1]] = -np.inf
         order = np.lexsort((found, -scores), axis=1)[:, : self.k]
         self.scores[rows] = np.take_along_axis(scores, order, axis=1)
         self.found[rows] = np.take_along_axis(found, order, axis=1)
@@ -96,6 +109,16 @@ def _vectors(rows: pa.RecordBatch) -> np.ndarray:
     return rows.column("vector").flatten().to_numpy().reshape(rows.num_rows, -1)
 
 
+def _without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out rows with the id and the vector of the row before."""
+    ids, vectors = rows.column("id").to_numpy(), _vectors(rows)
+    new = np.ones(len(ids), bool)
+    new[1:] = ids[1:] != ids[:-1]
+    again = np.flatnonzero(~new)
+    new[again] = (vectors[again] != vectors[again - 1]).any(axis=1)
+    return rows if new.all() else rows.filter(pa.array(new))
+
+
 def search_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Answer the queries of each block; a block's vectors come before its queries."""
     block, parts, search = None, [], None
@@ -105,7 +128,7 @@ def search_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if tuple(key[:2, start]) != block:
                 block, parts, search = tuple(key[:2, start]), [], None
-            rows = batch.slice(start, end - start)
+            rows = _without_repeats(batch.slice(start, end - start))
             if not key[2, start]:
                 parts.append((_vectors(rows), rows.column("id").to_numpy()))
                 continue
@@ -127,6 +150,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_column: st
     scores go to the smaller id.  Rows with a null id, a null or empty
     vector, or a component that is null or not finite take no part; vectors
     of different lengths do not meet; rows with the query's id are left out.
+    An id counts once in a result: repeated rows change nothing, and of an
+    id's different vectors the one with the highest product counts.
     """
     v = F.col(vector_column)
     usable = F.col(id_column).isNotNull() & (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -137,8 +162,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, id_column: st
     blocks = max(1, -(-vectors.count() // BLOCK))
     searched = rows.select("id", "vector", "width", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), F.lit(0).alias("asks"))
     asked = rows.where("q").select("id", "vector", "width", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(1).alias("asks"))
-    dealt = searched.union(asked).repartition("width", "block").sortWithinPartitions("width", "block", "asks")
+    dealt = searched.union(asked).repartition("width", "block").sortWithinPartitions("width", "block", "asks", "id", "vector")
     found = in_tasks(dealt, lambda batches: search_block(batches, k), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = saved(found, "top-products").distinct().withColumn("rank", F.row_number().over(best))
+    scores = saved(found, "top-products").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = scores.withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
