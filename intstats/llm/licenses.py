@@ -1,9 +1,9 @@
 """Licence detection by sentence rules.
 
-Texts are cut into sentences; each normalised sentence that is known gets an
-identifier; the sequence of identifiers is matched against ordered rules, so
-a licence whose text runs over several sentences is told from one that only
-shares some of them.
+Texts are cut into sentences; each normalised sentence gets an identifier for
+every known phrase in it; the sequence of identifiers is matched against
+ordered rules, so a licence whose text runs over several sentences is told
+from one that only shares some of them.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SENTENCES = {
     "agpl": r".*\bgnu affero general public licen[cs]e.*",
     "gnu-3-or-later": r".*\b(either )?version 3 of the licen[cs]e, or \(?at your option\)? any later version.*",
     "gnu-2-or-later": r".*\b(either )?version 2 of the licen[cs]e, or \(?at your option\)? any later version.*",
+    "gnu-2.1-or-later": r".*\b(either )?version 2\.1 of the licen[cs]e, or \(?at your option\)? any later version.*",
     "bsd-grant": r".*\bredistribution and use in source and binary forms, with or without modification, are permitted.*",
     "bsd-source": r".*\bredistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r".*\bredistributions in binary form must reproduce the above copyright notice.*",
@@ -52,6 +53,7 @@ LICENSES = (
     ("GPL-3.0-or-later", ("gpl-grant", "gnu-3-or-later")),
     ("GPL-2.0-or-later", ("gpl-grant", "gnu-2-or-later")),
     ("LGPL-3.0-or-later", ("lgpl-grant", "gnu-3-or-later")),
+    ("LGPL-2.1-or-later", ("lgpl-grant", "gnu-2.1-or-later")),
     ("Apache-2.0", ("apache-2",)),
     ("MIT", ("mit",)),
     ("MIT", ("mit-grant",)),
@@ -71,17 +73,23 @@ ANCHORS = ("licen", "permission", "redistribution", "public domain")
 
 # a line break ends a sentence unless the words run on
 _SENTENCE = re.compile(r"(?:[^\n.!?;]|[.!?;](?![\s]|$)|(?<=[\w,])\n(?!\s*\n))+[.!?;]*")
-_MARKS = re.compile(r"(?m)^[\s*#/;%>-]+|[\s]+")
-_KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
+_MARKS = re.compile(r"(?m)\s*^[\s*#/;%>-]+|\s+")
+# searched for without the words before it, so that a match begins where the phrase does
+_KNOWN = {name: re.compile(rf"(?:{pattern.removeprefix('.*')})\Z") for name, pattern in SENTENCES.items()}
 
 
 def known_sentences(text: str) -> list[tuple[str, int, int]]:
-    """Identifier and bounds (in characters) of each known sentence of a text."""
+    """Identifiers and bounds (in characters) of the known sentences of a text.
+
+    A sentence that holds several known phrases has an identifier for each,
+    in the order of their places.
+    """
     found = []
     for m in _SENTENCE.finditer(text):
         sentence = _MARKS.sub(" ", m[0]).strip(" .!?;*").lower()
         if any(a in sentence for a in ANCHORS):
-            found += [(name, m.start(), m.end()) for name, pattern in _KNOWN.items() if pattern.fullmatch(sentence)][:1]
+            places = sorted((hit.start(), name) for name, pattern in _KNOWN.items() if (hit := pattern.search(sentence)))
+            found += [(name, m.start(), m.end()) for _, name in places]
     return found
 
 
