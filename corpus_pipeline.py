@@ -24,7 +24,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts that are null, empty or without letters go."""
+    """Documents in some language: only texts that are null, empty or without letters are rejected.
+
+    Which language a text is in, and whether any document has a label to
+    learn languages from, does not matter.
+    """
     found = language_id.identify_languages(docs, language_id.learn_languages(docs))
     return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 

@@ -132,7 +132,8 @@ def language_shares(data: np.ndarray, bounds: np.ndarray, model: LanguageModel)
 def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: lang_pred, score (the language's share of the text) and all its languages.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0.  If the
+    model knows no language, ``lang_pred`` of all other texts is null.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +142,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
             share = np.column_stack([language_shares(data, bounds, model), np.zeros(len(bounds) - 1)])
             top = np.where(np.array(rows.column("lettered")) & (share.max(axis=1) > 0), share.argmax(axis=1), len(names) - 1)
             found = [{n: float(s) for n, s in zip(names, own, strict=True) if s > 0.01} if t < len(names) - 1 else {} for own, t in zip(share, top, strict=True)]
+            unknown = np.array(rows.column("lettered")) & (not model.languages)
             yield batch_of(
                 doc_id=rows.column("doc_id"),
-                lang_pred=pa.array(names[top].tolist(), pa.string()),
+                lang_pred=pa.array(np.where(unknown, None, names[top]).tolist(), pa.string()),
                 score=np.clip(share[np.arange(len(top)), top], 0, 1),
                 languages=pa.array([list(x.items()) for x in found], pa.map_(pa.string(), pa.float64())),
             )
