@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from intstats.llm import language_id, language_model, licenses, mixing, near_duplicates, nearest, packing, quality_classifier, repetition, url_filter
+from intstats.llm import language_id, language_model, licenses, mixing, near_duplicates, nearest, packing, quality_classifier, repetition, source_divergence, url_filter
 from intstats.llm.text import id_bucket, saved
 from intstats.sources.tables import load
 
@@ -80,3 +80,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under models learned from four fifths of them."""
     return language_model.score_texts(load(spark, tables_dir, "documents"), id_bucket("doc_id", 5) == 1)
+
+
+def source_term_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which terms from the language."""
+    return source_divergence.source_divergences(load(spark, tables_dir, "documents"))
