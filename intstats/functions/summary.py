@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from intstats import EMPTY_MIN
 
 TOTAL_TYPE = "decimal(38,0)"
+#: Bits that are summed together in 64 bits.
+LIMB_BITS = 16
 
 
 def _col(c: Column | str) -> Column:
@@ -22,46 +24,39 @@ def _col(c: Column | str) -> Column:
 
 def whole_total(total: Column, count: Column) -> Column:
     """``total``, which may be null only where nothing was counted; a null sum of values is an overflow and fails."""
-    overflow = F.raise_error(F.lit("more than 2^47 values in one group: sum them in parts and merge the parts"))
+    overflow = F.raise_error(F.lit("more than 2^47 values in one sum: sum each partition, then merge the sums"))
     return F.when(total.isNotNull() | (count == 0), total).otherwise(overflow.cast(TOTAL_TYPE))
 
 
-def exact_total(value: Column | str) -> Column:
-    """Exact sum of a BIGINT column as DECIMAL(38,0); null over no non-null values.
+def _limb_total(value: Column, width: int) -> Column:
+    """Sum of integers of ``width`` bits from 64-bit sums of limbs, combined once per group.
 
-    The value is split into four 16-bit limbs (the top one signed), each
-    summed with a 64-bit ``try_sum``: every limb sum stays below 2^63 for up to
-    2^47 values per group, so the combination is exact there.  A group with
-    more fails with an error that says so; sum it in parts and merge them
-    with :func:`merge_aggs`.  No setting of ANSI mode changes the result.
+    The top limb keeps the sign.  A group of more than ``2**(63 - LIMB_BITS)``
+    values could overflow a limb's sum, which fails.
     """
-    v = _col(value).cast("bigint")
-    mask = F.lit(0xFFFF)
-    limbs = [
-        F.try_sum(v.bitwiseAND(mask)),
-        F.try_sum(F.shiftright(v, 16).bitwiseAND(mask)),
-        F.try_sum(F.shiftright(v, 32).bitwiseAND(mask)),
-        F.try_sum(F.shiftright(v, 48)),
-    ]
     total = None
-    for i, limb in enumerate(limbs):
-        term = limb.cast("decimal(20,0)") * F.lit(1 << (16 * i)).cast("decimal(20,0)")
+    for at in range(0, width, LIMB_BITS):
+        limb = F.shiftright(value, at)
+        if at + LIMB_BITS < width:
+            limb = limb.bitwiseAND(F.lit((1 << LIMB_BITS) - 1))
+        term = F.try_sum(limb).cast("decimal(20,0)") * F.lit(1 << at).cast("decimal(20,0)")
         total = term if total is None else total + term
-    return whole_total(total.cast(TOTAL_TYPE), F.count(v))
+    return whole_total(total.cast(TOTAL_TYPE), F.count(value))
 
 
-def exact_total_uint32(value: Column | str) -> Column:
-    """Exact sum of values known to lie in 0..4294967295, using 64-bit adds only.
+def exact_total(value: Column | str) -> Column:
+    """Exact sum of a BIGINT column as DECIMAL(38,0); null over no non-null values.
 
-    The high and low 16 bits are summed separately with ``try_sum`` (each
-    partial sum stays below 2^63 for up to 2^47 values per group, i.e. 512 TiB
-    of records) and combined once per group as DECIMAL(38,0).  A group beyond
-    that bound fails with an error, as in :func:`exact_total`.
+    Exact up to 2**47 values per group, whatever the ANSI mode.  Summaries
+    over groups of any size take it per partition and merge the results
+    (``operators.aggregates``).
     """
-    v = _col(value)
-    hi = F.try_sum(F.shiftright(v, 16)).cast("decimal(20,0)")
-    lo = F.try_sum(v.bitwiseAND(F.lit(65535))).cast("decimal(20,0)")
-    return whole_total((hi * F.lit(65536).cast("decimal(6,0)") + lo).cast(TOTAL_TYPE), F.count(v))
+    return _limb_total(_col(value).cast("bigint"), 64)
+
+
+def exact_total_uint32(value: Column | str) -> Column:
+    """As :func:`exact_total`, for values known to lie in 0..4294967295: half the limbs."""
+    return _limb_total(_col(value), 32)
 
 
 def summary_aggs(value: Column | str = "value", count_name: str | None = None, uint32: bool = False) -> list[Column]:

@@ -21,6 +21,8 @@ Options:
   ``[start, end)`` of each sequence.  A record starting before ``end`` is read
   whole; ranges past the end stop there.  ``start`` must be a non-negative
   multiple of 4.
+* ``plain``: ignore the manifest and join all visible files in name order, as a
+  program that knows only the record format does.
 * ``mode``: ``FAILFAST`` (default) refuses a file whose size is not a whole
   number of records, naming it; ``DROPMALFORMED`` drops its 1 to 3 stray bytes.
 * ``splitBytes``: bytes per input partition (default 128 MiB, rounded to 4);
@@ -38,11 +40,16 @@ Writing::
 
 writes column ``value`` (or ``valueColumn``) in partition order, one part file
 per task.  ``partitionColumn`` routes rows to ``path/<col>=<value>/`` and
-``targetColumn`` to the folder named in that column.  Each task writes to a
-hidden temporary file; the commit publishes the parts under their final names
-and writes the folder's manifest, so ``overwrite`` replaces a sequence without
-removing anything, and readers never see a half-written result.  A null or
-out-of-range value fails the write.
+``targetColumn`` to the folder named in that column.  A null or out-of-range
+value fails the write.
+
+``overwrite`` replaces a sequence in place.  Each task writes to a hidden
+temporary file; the commit moves these over the earlier parts, which have the
+same names, and empties the parts that the new sequence no longer needs.  All
+files found in the folder, joined in name order, are then exactly the new
+records.  While this goes on, and if it breaks off, the manifest says so and
+this reader refuses the folder; writing again repairs it.  With
+``partitionColumn``, folders of values without rows are emptied too.
 """
 
 from __future__ import annotations
@@ -103,8 +110,8 @@ def _read_manifest(fs, folder: str):
         return json.loads(f.read().decode("utf-8"))
 
 
-def sequence_files(path: str) -> list[tuple[str, int]]:
-    """``(file path, size)`` of a sequence in concatenation order.
+def sequence_files(path: str, plain: bool = False) -> list[tuple[str, int]]:
+    """``(file path, size)`` of a sequence in concatenation order; ``plain`` ignores the manifest.
 
     Raises ``FileNotFoundError`` naming the path when it does not exist.
     """
@@ -116,8 +123,10 @@ def sequence_files(path: str) -> list[tuple[str, int]]:
         raise FileNotFoundError(f"uint32be: no such file or folder: {path}")
     if info.type == pafs.FileType.File:
         return [(p, info.size)]
-    manifest = _read_manifest(fs, p)
+    manifest = None if plain else _read_manifest(fs, p)
     if manifest is not None:
+        if manifest.get("replacing"):
+            raise RuntimeError(f"uint32be: {path} is being replaced, or a write to it broke off; write it again")
         names = list(manifest["parts"])
         infos = fs.get_file_info([posixpath.join(p, n) for n in names])
         missing = [i.path for i in infos if i.type != pafs.FileType.File]
@@ -180,6 +189,7 @@ def plan_splits(
     strict: bool,
     split_bytes: int,
     open_cost_bytes: int = DEFAULT_OPEN_COST_BYTES,
+    plain: bool = False,
 ) -> list[RecordSplit]:
     """Cut the selected records into partitions of about ``split_bytes``.
 
@@ -192,7 +202,7 @@ def plan_splits(
     per_split = max(1, split_bytes // RECORD_BYTES)
     runs: list[RecordRun] = []
     for source, path in sequences:
-        files = sequence_files(path)
+        files = sequence_files(path, plain)
         ks = (start or 0) // RECORD_BYTES
         base = 0
         for fpath, size in files:
@@ -254,7 +264,7 @@ class Uint32Reader(DataSourceReader):
         split = int(o.get("splitBytes", DEFAULT_SPLIT_BYTES))
         split = max(RECORD_BYTES, split - split % RECORD_BYTES)
         open_cost = int(o.get("openCostBytes", DEFAULT_OPEN_COST_BYTES))
-        return plan_splits(self._sequences(), start, end, mode == "FAILFAST", split, open_cost)
+        return plan_splits(self._sequences(), start, end, mode == "FAILFAST", split, open_cost, _truthy(o.get("plain", "false")))
 
     def read(self, partition):
         if partition is None:
@@ -363,6 +373,11 @@ class Uint32Writer(DataSourceArrowWriter):
                 by_target.setdefault(target, []).append((m.partition, tmp, n))
         if self.path and not self.target_column and not self.partition_column:
             by_target.setdefault(self.path, [])
+        if self.partition_column and not self.target_column and self.overwrite:
+            ensure_folder(self.path)
+            earlier = (path for name, path in _children(self.path) if name.startswith(f"{self.partition_column}="))
+            written = {filesystem(target)[1] for target in by_target}
+            by_target |= {path: [] for path in earlier if filesystem(path)[1] not in written}
         for target, parts in by_target.items():
             publish_parts(target, sorted(parts), self.overwrite, self.run_id)
 
@@ -402,42 +417,49 @@ def _drop_run_temp(target: str, run_id: str) -> None:
         pass
 
 
+def _write_manifest(fs, folder: str, content: dict, run_id: str) -> None:
+    temporary = posixpath.join(folder, f"{MANIFEST}.{run_id}.tmp")
+    with fs.open_output_stream(temporary) as f:
+        f.write(json.dumps({"format": FORMAT_NAME, **content}).encode("utf-8"))
+    fs.move(temporary, posixpath.join(folder, MANIFEST))
+
+
 def publish_parts(target: str, parts: list[tuple[int, str, int]], overwrite: bool, run_id: str) -> None:
-    """Move a write's temporary parts to a folder of their own, then switch the manifest to them.
+    """Move a write's temporary parts into the folder of their sequence, in place of earlier ones or after them.
 
-    In overwrite mode the manifest lists only the new parts, so the files of
-    that one folder, joined in name order, are the whole sequence; in append
-    mode the new parts follow the existing ones.  Nothing that an earlier
-    manifest lists is touched, so the old data stays readable until the
-    switch.  An overwrite without records has one part of no bytes.
+    Parts are numbered from 0 in order.  In overwrite mode they take the names
+    of the earlier parts; those left over become empty files.  A sequence
+    without records has one part of no bytes.  Only files that a manifest of
+    this format lists are replaced: any other data file in the folder would be
+    read as part of the sequence, so it fails an overwrite.
     """
+    from pyarrow import fs as pafs
+
     fs, tp = filesystem(target)
     fs.create_dir(tp, recursive=True)
-    old = None if overwrite else _read_manifest(fs, tp)
-    names: list[str] = list(old["parts"]) if old else []
-    records: list[int] = list(old.get("records", [])) if old else []
-    if not overwrite and old is None:
-        from pyarrow import fs as pafs
-
-        kids = fs.get_file_info(pafs.FileSelector(tp, recursive=False))
-        names = sorted(k.base_name for k in kids if k.type == pafs.FileType.File and not _hidden(k.base_name))
-        records = [k.size // RECORD_BYTES for k in sorted(kids, key=lambda k: k.base_name) if k.base_name in names]
-    own = f"write-{run_id}"
-    fs.create_dir(posixpath.join(tp, own), recursive=True)
-    if not parts and not names:
-        names.append(f"{own}/part-{0:09d}.bin")
-        records.append(0)
-        fs.open_output_stream(posixpath.join(tp, names[0])).close()
-    for pid, tmp, n in parts:
-        final = f"{own}/part-{pid:09d}.bin"
-        fs.move(tmp, posixpath.join(tp, final))
-        names.append(final)
-        records.append(n)
-    manifest = {"format": FORMAT_NAME, "parts": names, "records": records}
-    tmp_manifest = posixpath.join(tp, f"{MANIFEST}.{run_id}.tmp")
-    with fs.open_output_stream(tmp_manifest) as f:
-        f.write(json.dumps(manifest).encode("utf-8"))
-    fs.move(tmp_manifest, posixpath.join(tp, MANIFEST))
+    old = _read_manifest(fs, tp)
+    found = sorted(k.base_name for k in fs.get_file_info(pafs.FileSelector(tp, recursive=False)) if k.type == pafs.FileType.File and not _hidden(k.base_name))
+    known = [*old["parts"], *old.get("emptied", [])] if old else []
+    foreign = [name for name in found if name not in known]
+    if old and old.get("replacing") and not overwrite:
+        raise ValueError(f"uint32be: a write to {target} broke off; overwrite it before appending")
+    if overwrite and foreign:
+        raise ValueError(f"uint32be: {target} holds files that were not written by this format, such as {foreign[0]}")
+    kept = [] if overwrite else old["parts"] if old else found
+    first = len(kept)
+    if kept:
+        numbers = [int(name[5:-4]) + 1 for name in kept if name.startswith("part-") and name[5:-4].isdigit()]
+        first = max([first, *numbers])
+    names = [f"part-{first + i:09d}.bin" for i in range(max(len(parts), 0 if kept else 1))]
+    if kept and names and max(kept) > names[0]:
+        raise ValueError(f"uint32be: cannot append to {target}: new parts would come before {max(kept)} in name order")
+    left_over = [name for name in known if name not in kept and name not in names]
+    _write_manifest(fs, tp, {"parts": [*kept, *names], "emptied": left_over, "replacing": True}, run_id)
+    for name, (_, temporary, _) in zip(names, parts):
+        fs.move(temporary, posixpath.join(tp, name))
+    for name in [*names[len(parts) :], *left_over]:
+        fs.open_output_stream(posixpath.join(tp, name)).close()
+    _write_manifest(fs, tp, {"parts": [*kept, *names], "emptied": left_over}, run_id)
     _drop_run_temp(target, run_id)
 
 
@@ -447,27 +469,6 @@ def ensure_folder(path: str) -> None:
     fs.create_dir(p, recursive=True)
 
 
-def retire_missing(root: str, column: str, present: set) -> list[str]:
-    """Publish as empty every ``root/<column>=<value>`` folder whose value is not in ``present``.
-
-    After an overwrite routed by ``partitionColumn``, a key that no longer has
-    rows would otherwise keep its earlier parts; its manifest is replaced by an
-    empty one (nothing is deleted).  Returns the folders retired.
-    """
-    from pyarrow import fs as pafs
-
-    fs, p = filesystem(root)
-    if fs.get_file_info(p).type != pafs.FileType.Directory:
-        return []
-    keep = {f"{column}={v}" for v in present}
-    retired = []
-    for name, path in _children(root):
-        if name.startswith(f"{column}=") and name not in keep:
-            write_empty_sequence(path)
-            retired.append(path)
-    return retired
-
-
 def write_empty_sequence(target: str) -> None:
     """Publish ``target`` as a sequence of no records (an empty file's equivalent)."""
     publish_parts(target, [], True, uuid.uuid4().hex)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,19 +134,38 @@ def test_partition_column_writes_one_folder_per_key(spark, scratch):
     assert sorted((r.source, r.pos, r.value) for r in back.collect()) == [("k=1", 0, 5), ("k=1", 1, 6), ("k=2", 0, 7)]
 
 
-def test_rewrite_with_fewer_parts_leaves_exactly_the_new_bytes(spark, scratch):
-    import json
-    import pathlib
+def plain_bytes(folder) -> bytes:
+    """All files in a folder joined in name order, as any program would read them."""
+    return b"".join(p.read_bytes() for p in sorted(folder.iterdir()) if p.is_file() and p.name[0] not in "_.")
 
+
+def test_rewrite_leaves_exactly_the_new_bytes_for_any_reader(spark, scratch):
     target = pathlib.Path(scratch) / "rewritten"
-    write = lambda n, parts: spark.range(0, n, 1, parts).selectExpr("id AS value").write.format("uint32be").mode("overwrite").save(str(target))
-    plain = lambda: b"".join((target / p).read_bytes() for p in json.loads(next(target.glob("_*anifest*")).read_text())["parts"])
-    write(50, 5)
-    old = {p: p.read_bytes() for p in target.rglob("part-*")}
+    write = lambda n, parts, mode="overwrite": spark.range(0, n, 1, parts).selectExpr("id AS value").write.format("uint32be").mode(mode).save(str(target))
+    records = lambda *counts: b"".join(i.to_bytes(4, "big") for n in counts for i in range(n))
+    for n, parts in ((50, 5), (10, 2), (0, 1), (30, 4)):
+        write(n, parts)
+        assert plain_bytes(target) == records(n)
+        assert sorted(r.value for r in read(spark, str(target)).collect()) == list(range(n))
     write(10, 2)
-    assert plain() == b"".join(i.to_bytes(4, "big") for i in range(10))
-    folder = {(target / p).parent for p in json.loads(next(target.glob("_*anifest*")).read_text())["parts"]}
-    assert len(folder) == 1 and b"".join(p.read_bytes() for p in sorted(folder.pop().iterdir())) == plain()
-    assert all(p.read_bytes() == b for p, b in old.items())
-    write(0, 1)
-    assert plain() == b""
+    write(7, 3, "append")
+    assert plain_bytes(target) == records(10, 7) and read(spark, str(target)).count() == 17
+
+
+def test_overwrite_spares_files_of_others_and_readers_refuse_half_replaced_folders(spark, scratch):
+    target = pathlib.Path(scratch) / "mixed"
+    target.mkdir()
+    (target / "notes.txt").write_text("not ours")
+    values = spark.range(3).selectExpr("id AS value").write.format("uint32be").mode("overwrite")
+    with pytest.raises(Exception, match="notes.txt"):
+        values.save(str(target))
+    assert (target / "notes.txt").read_text() == "not ours"
+
+    target = pathlib.Path(scratch) / "broken"
+    values.save(str(target))
+    manifest = target / binary.MANIFEST
+    manifest.write_text(json.dumps(json.loads(manifest.read_text()) | {"replacing": True}))
+    with pytest.raises(Exception, match="broke off"):
+        read(spark, str(target)).count()
+    values.save(str(target))
+    assert read(spark, str(target)).count() == 3

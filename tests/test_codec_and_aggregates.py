@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,10 +82,11 @@ def test_producer_key(spark):
     assert {r.k for r in df.select(producer_key("p").alias("k")).collect()} == {"meter-1"}
 
 
-def test_summarize_plan_has_one_exchange(spark):
+def test_summarize_plan_shuffles_only_sums(spark):
     df = spark.range(0, 1000, 1, 4).select(F.col("id").alias("value"))
     plan = summarize(df)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    below = re.findall(r"Exchange.*\n[^\w]*(\w+)", plan)  # the node under each exchange
+    assert below == ["HashAggregate"] * 2
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
@@ -142,3 +145,17 @@ def test_an_overflowing_total_is_an_error_and_not_zero(spark):
     assert spark.range(1).select(whole_total(null, F.lit(0)).alias("t")).first().t is None
     with pytest.raises(Exception, match="2\\^47"):
         spark.range(1).select(whole_total(null, F.lit(5)).alias("t")).collect()
+
+
+def test_sums_of_groups_beyond_one_limb_sum(spark, monkeypatch):
+    """With limbs of 60 bits instead of 16, nine large values overflow one 64-bit sum, as 2**47 would with 16."""
+    from intstats.functions import summary
+    from intstats.operators import aggregates
+
+    monkeypatch.setattr(summary, "LIMB_BITS", 60)
+    df = spark.range(0, 64, 1, 16).selectExpr("id % 2 AS k", "(1L << 60) - 1 - id AS value")
+    want = {k: sum((1 << 60) - 1 - i for i in range(k, 64, 2)) for k in (0, 1)}
+    with pytest.raises(Exception, match="2\\^47"):
+        df.agg(summary.exact_total("value")).collect()
+    assert aggregates.exact_sum(df).first().total == aggregates.summarize(df).first().total == sum(want.values())
+    assert {r.k: (r.n_records, r.total) for r in aggregates.grouped_summaries(df, ["k"]).collect()} == {k: (32, v) for k, v in want.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -70,8 +71,9 @@ def test_file_rebuild_plan_shuffles_once_by_page(spark):
     assert "Python" not in plan
 
 
-def test_summarize_over_binary_has_one_exchange(spark, tmp_path):
+def test_summarize_over_binary_shuffles_only_sums(spark, tmp_path):
     path = str(tmp_path / "b")
     generate_uint32(spark, n=1000).write.format("uint32be").mode("overwrite").save(path)
     plan = _plan(summarize(spark.read.format("uint32be").load(path), uint32=True))
-    assert plan.count("Exchange") == 1
+    below = re.findall(r"Exchange.*\n[^\w]*(\w+)", plan)  # the node under each exchange
+    assert below == ["HashAggregate"] * 2

@@ -44,12 +44,9 @@ def test_binary_file_sizes(spark, scratch):
 def test_rewrite_retires_datasets_without_rows(spark, scratch):
     from pyspark.sql import functions as F
 
-    from intstats.sources import binary
-
     first = spark.createDataFrame([(1, 0, 5), (2, 0, 6)], "dataset_id long, pos long, value long")
     for df in (first, first.where(F.col("dataset_id") == 1)):
         df.write.format("uint32be").option("partitionColumn", "dataset_id").mode("overwrite").save(scratch)
-        binary.retire_missing(scratch, "dataset_id", {r.dataset_id for r in df.select("dataset_id").distinct().collect()})
     back = readings.read_dataset_binaries(spark, scratch)
     assert sorted((r.dataset_id, r.record, r.value) for r in back.collect()) == [(1, 0, 5)]
 

@@ -15,6 +15,7 @@ CASES = {
     "reading_faults": (readings.reading_faults_table, readings.READING_FAULTS_SQL),
     "encode_uint32": (readings.encode_readings, readings.ENCODED_READINGS_SQL),
     "write_binary": (readings.write_binary, readings.WRITTEN_CLEAN_READINGS_SQL),
+    "publish_monthly_values": (readings.publish_monthly_values, readings.MONTHLY_VALUES_SQL),
     "decode_uint32": (messages.decode_uint32, messages.DECODED_MESSAGES_SQL),
     "ingest_messages": (messages.ingest_messages, messages.MESSAGE_VALUES_SQL),
     "message_faults": (messages.message_faults_table, messages.MESSAGE_FAULTS_SQL),
