@@ -16,7 +16,7 @@ from intstats.operators import segments as S
 from intstats.operators.aggregates import block_summaries as block_summaries_of
 from intstats.operators.offsets import running_offsets
 from intstats.session import fresh_dir
-from intstats.sources import versioned
+from intstats.sources import packed, versioned
 from intstats.sources.tables import load
 
 GIB = float(1 << 30)
@@ -137,6 +137,15 @@ missing AS (
 SELECT file_id, 4 * min(k) AS start_byte, least(4 * max(k) + 4, any_value(n)) AS end_byte FROM missing GROUP BY file_id, run
 """
 
+# Gap-free files with a record, one after the other by path in their dataset's packed file.
+PACKED_FILES_SQL = f"""
+SELECT dataset_id, file_id, end_byte - size AS start_byte, end_byte, total, min_value, max_value FROM (
+  SELECT b.dataset_id, b.file_id, c.file_length // 4 * 4 AS size, s.total, s.min_value, s.max_value,
+         sum(c.file_length // 4 * 4) OVER (PARTITION BY b.dataset_id ORDER BY b.path, b.file_id ROWS UNBOUNDED PRECEDING) AS end_byte
+  FROM bin_files b JOIN ({FILE_COMPLETENESS_SQL}) c USING (file_id) JOIN ({FILE_SUMMARIES_SQL}) s USING (file_id)
+  WHERE c.missing_bytes = 0 AND c.file_length >= 4) packed
+"""
+
 SCAN_DATASET_SQL = f"""
 WITH f AS (
   SELECT b.dataset_id, b.file_id, b.path, coalesce(l.file_length, 0) // 4 AS slots
@@ -371,6 +380,37 @@ def scan_dataset(spark: SparkSession, tables_dir: str, page_bytes: int = S.DEFAU
     return S.page_records(placed, page_bytes, ("dataset_id", "base")).select("dataset_id", (F.col("base") + F.col("pos")).alias("pos"), "file_id", "value")
 
 
+def compact_dataset_files(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, page_bytes: int = S.DEFAULT_PAGE_BYTES
+) -> DataFrame:
+    """Pack each dataset's delivered files into one physical file and summarize them from it.
+
+    ``out_dir`` gets ``dataset_id=<id>.bin``: the whole records of the
+    dataset's gap-free files, by path.  Table ``_index`` beside it has the byte
+    range of each file, and ``_left_out`` the catalogued files that are not
+    packed and why.  Returns the index with each range's exact sum, minimum
+    and maximum, computed from the packed bytes.
+    """
+    out = out_dir or fresh_dir(spark, "compact_dataset_files")
+    segments = _segments(spark, tables_dir)
+    files = load(spark, tables_dir, "bin_files").select("dataset_id", "file_id", "path").join(S.file_coverage(segments, page_bytes), "file_id", "left")
+    reason = F.when(F.coalesce("file_length", F.lit(0)) < 4, "no_record").when(F.col("received_bytes") < F.col("file_length"), "gap")
+    files = files.withColumn("reason", reason)
+    versioned.publish(files.where("reason IS NOT NULL").select("dataset_id", "file_id", "reason"), f"{out}/_left_out")
+    sizes = files.where("reason IS NULL").select("dataset_id", "file_id", "path", F.expr("file_length div 4 * 4").alias("size"))
+    index = running_offsets(sizes, ["dataset_id"], ["path", "file_id"], "size", out="start_byte")
+    name = F.concat(F.lit("dataset_id="), F.col("dataset_id").cast("string"), F.lit(".bin")).alias("name")
+    end = (F.col("start_byte") + F.col("size")).alias("end_byte")
+    versioned.publish(index.select("dataset_id", "file_id", name, "start_byte", end), f"{out}/_index")
+    index = versioned.read_current(spark, f"{out}/_index")
+
+    place = F.col("start_byte") + F.col("page") * page_bytes
+    placed = S.resolve_pages(segments, page_bytes).join(index, "file_id").withColumn("place", place).where("place < end_byte")
+    piece = F.col("buf").substr(F.lit(1), F.least(F.col("size"), F.col("end_byte") - F.col("place")).cast("int"))
+    packed.write_packed(placed.select("name", "place", piece.alias("bytes")), out)
+    return packed.summarize_ranges(index, out, ["dataset_id", "file_id", "start_byte", "end_byte"])
+
+
 def _requested(spark: SparkSession, tables_dir: str, page_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Request ranges and the resolved pages of the files valid requests name.
 

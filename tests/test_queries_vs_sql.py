@@ -35,6 +35,7 @@ CASES = {
     "segment_faults": (files.segment_faults, files.SEGMENT_FAULTS_SQL),
     "file_completeness": (files.file_completeness, files.FILE_COMPLETENESS_SQL),
     "missing_byte_ranges": (files.missing_byte_ranges, files.MISSING_RANGES_SQL),
+    "compact_dataset_files": (files.compact_dataset_files, files.PACKED_FILES_SQL),
     "scan_dataset": (files.scan_dataset, files.SCAN_DATASET_SQL),
     "scan_byte_range": (files.scan_byte_range, files.REQUESTED_RECORDS_SQL),
     "range_request_summaries": (files.range_request_summaries, files.REQUEST_SUMMARIES_SQL),
