@@ -33,7 +33,7 @@ _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, (REGISTERS, 2), dtype=
 #: Groups of ids that a broadcast table can name.
 ID_GROUPS = 1 << 20
 #: Members of a bucket in one fragment, and shingles they have in all; two fragments are compared at a time.
-FRAGMENT, FRAGMENT_SHINGLES = 1024, 1 << 22
+FRAGMENT, FRAGMENT_SHINGLES = 1024, 1 << 20
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, n: int) -> list[np.ndarray]:

@@ -29,7 +29,7 @@ from intstats.llm.text import batch_of, in_tasks, saved
 
 CLASSES = 128
 ACCURACY = 0.25
-#: Words, and parts of words, whose tokens a worker remembers.
+#: Words, and parts of words, whose tokens a worker remembers: about 200 MB of them.
 REMEMBERED = 1 << 19
 #: Longer ones seldom come again, and would only push others out.
 LONGEST = 14
@@ -51,13 +51,13 @@ def _split_pattern(definition: dict) -> str | None:
     return split["pattern"].get("Regex") if plain else None
 
 
-def _text_tokens(definition: str) -> Callable[[bytes], bytes]:
+def _text_tokens(definition: str, remembered: int = REMEMBERED) -> Callable[[bytes], bytes]:
     """A function from a text to its token ids as little-endian 32-bit bytes, kept for later tasks.
 
     Words are split as the tokenizer would, so that its model runs once for
     each distinct part; unusual words go through the whole tokenizer.
     """
-    key = hash(definition)
+    key = hash((definition, remembered))
     if key in _tokenizers:
         return _tokenizers[key]
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -79,7 +79,7 @@ def _text_tokens(definition: str) -> Callable[[bytes], bytes]:
 
         def remember(self, word, ids: bytes) -> bytes:
             if len(word) <= LONGEST:
-                if len(self) >= REMEMBERED // 2:
+                if len(self) >= remembered // 2:
                     self.older = dict(self)
                     self.clear()
                 self[word] = ids
@@ -118,7 +118,14 @@ def _text_tokens(definition: str) -> Callable[[bytes], bytes]:
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1, keep_ids: bool = True, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 4096,
+    end_id: int = 1,
+    keep_ids: bool = True,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length, ids_crc32 and token ids.
 
@@ -126,13 +133,15 @@ def tokenized_pieces(
     ``capacity`` are cut.  A null text counts as empty.  The tokenizer must
     treat words apart (no token crosses white space), so that words can be
     tokenised once and remembered.  ``keep_ids=False`` leaves the ids out.
+    Workers short of memory can do with fewer words ``remembered``, at the
+    cost of time; the result is the same.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _text_tokens(definition)
+        tokens = _text_tokens(definition, remembered)
         for rows in batches:
             at, starts, parts = [], [], []
             for i, text in enumerate(rows.column("text").cast(pa.binary())):

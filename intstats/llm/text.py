@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Text handled at once inside a task, in bytes; a longer text is handled alone.
 SLICE_BYTES = 1 << 20
+#: Bytes of one Arrow batch.  Spark would cut batches by rows, and rows with texts or shingle sets can be large.
+BATCH_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -46,6 +48,7 @@ class Words(NamedTuple):
 def in_tasks(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition, with this package at hand."""
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df.mapInArrow(function, schema)
 
 
