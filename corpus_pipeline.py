@@ -63,7 +63,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its place in sequences of 4096 tokens."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.tokenized_pieces(docs, tokenizer_file, keep_ids=False))
+    # executors have grown in the stages before, so the words that workers remember are held to some 25 MB
+    return packing.pack(packing.tokenized_pieces(docs, tokenizer_file, keep_ids=False, remembered=1 << 16))
 
 
 STAGES = [
