@@ -38,9 +38,9 @@ SENTENCES = {
     "bsd-binary": r".*\bredistributions in binary form must reproduce the above copyright notice.*",
     "bsd-names": r".*\bneither the name of .* may be used to endorse or promote products.*permission.*",
     "mpl-2": r".*\bsubject to the terms of the mozilla public licen[cs]e,? v(ersion|\.)? ?2\.0.*",
-    "cc-by": r".*\blicensed under (a )?(cc by|creative commons attribution)( international)?( licen[cs]e)?( \d\.\d)?( international)?( licen[cs]e)?",
-    "cc-by-sa": r".*\blicensed under (a )?(cc by-sa|creative commons attribution-sharealike)\b.*",
-    "cc-by-nc": r".*\blicensed under (a )?(cc by-nc|creative commons attribution-noncommercial)( \d.*| licen[cs]e.*|)",
+    "cc-by": r".*\blicensed under (a |the )?(cc[ -]by|creative commons attribution)\b(?![- ](sa|nc|nd|share|non-?commercial|no-?deriv)).*",
+    "cc-by-sa": r".*\blicensed under (a |the )?(cc[ -]by-sa|creative commons attribution-sharealike)\b.*",
+    "cc-by-nc": r".*\blicensed under (a |the )?(cc[ -]by-nc|creative commons attribution-noncommercial)( \d.*| licen[cs]e.*|)",
     "unlicense": r".*\bthis is free and unencumbered software released into the public domain.*",
 }
 
@@ -68,12 +68,21 @@ LICENSES = (
     ("Unlicense", ("unlicense",)),
 )
 
+# a tag such as "SPDX-License-Identifier: MIT OR Apache-2.0" names licences by identifier, some with a version or suffix
+_NAMES = sorted({name for name, _ in LICENSES})
+SENTENCES |= {
+    f"tag-{name}": rf".*\bspdx-license-identifier:.*(?<![\w.-]){re.escape(name.lower())}(-\d\.\d|-only|-or-later)?(?![\w.-]).*" for name in _NAMES
+}
+LICENSES += tuple((name, (f"tag-{name}",)) for name in _NAMES)
+
 #: Every known sentence holds one of these, so texts without any need no closer look.
 ANCHORS = ("licen", "permission", "redistribution", "public domain")
 
-# a line break ends a sentence unless the words run on
-_SENTENCE = re.compile(r"(?:[^\n.!?;]|[.!?;](?![\s]|$)|(?<=[\w,])\n(?!\s*\n))+[.!?;]*")
+# a line break ends a sentence unless the words run on; the dot of "v. 2.0" does not
+_SENTENCE = re.compile(r"(?:[^\n.!?;]|[.!?;](?![\s]|$)|(?<=\b[vV])\.(?=\s*\d)|(?<=[\w,])\n(?!\s*\n))+[.!?;]*")
 _MARKS = re.compile(r"(?m)\s*^[\s*#/;%>-]+|\s+")
+# just before a phrase, this denies it: "not under the", "no longer"
+_DENIED = re.compile(r"\b(not(?! only\b)|never|no longer)( [\w'-]+){0,4} ?\Z")
 # searched for without the words before it, so that a match begins where the phrase does
 _KNOWN = {name: re.compile(rf"(?:{pattern.removeprefix('.*')})\Z") for name, pattern in SENTENCES.items()}
 
@@ -82,13 +91,14 @@ def known_sentences(text: str) -> list[tuple[str, int, int]]:
     """Identifiers and bounds (in characters) of the known sentences of a text.
 
     A sentence that holds several known phrases has an identifier for each,
-    in the order of their places.
+    in the order of their places.  A phrase that the words before it deny does
+    not count.
     """
     found = []
     for m in _SENTENCE.finditer(text):
         sentence = _MARKS.sub(" ", m[0]).strip(" .!?;*").lower()
         if any(a in sentence for a in ANCHORS):
-            places = sorted((hit.start(), name) for name, pattern in _KNOWN.items() if (hit := pattern.search(sentence)))
+            places = sorted((hit.start(), name) for name, pattern in _KNOWN.items() if (hit := pattern.search(sentence)) and not _DENIED.search(sentence[: hit.start()]))
             found += [(name, m.start(), m.end()) for _, name in places]
     return found
 
