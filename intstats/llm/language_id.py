@@ -23,7 +23,6 @@ ORDERS = (1, 2, 3, 4)
 SLOTS = 1 << 18
 WINDOW = 64
 ROUNDS = 12
-MOST_LANGUAGES = 3
 #: Texts learned from, for each language.  More change the n-gram frequencies very little.
 TRAINING_TEXTS = 2000
 UNDETERMINED = "und"
@@ -117,12 +116,16 @@ def language_shares(data: np.ndarray, bounds: np.ndarray, model: LanguageModel)
     for slots in ngram_slots(data, bounds):
         scores += np.add.reduceat(model.log_likelihood[slots], starts, axis=0)
 
-    share, _ = mixture(scores, first, np.ones((len(full), len(model.languages))))
+    share, most = mixture(scores, first, np.ones((len(full), len(model.languages))))
     rank = np.argsort(np.argsort(-share, axis=1), axis=1)
     best = np.full(len(full), -np.inf)
-    for k in range(1, min(MOST_LANGUAGES, len(model.languages)) + 1):
+    for k in range(1, len(model.languages) + 1):
+        penalty = (k - 1) * (2 + np.log(windows + 1))
+        # no set is likelier than all languages together, so larger ones cannot win any more
+        if (most - penalty <= best).all():
+            break
         share, likely = mixture(scores, first, (rank < k).astype(float))
-        likely -= (k - 1) * (2 + np.log(windows + 1))
+        likely -= penalty
         better = likely > best
         best = np.where(better, likely, best)
         out[full[better]] = share[better]
