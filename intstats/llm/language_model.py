@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from intstats.llm.text import IS_SPACE, LOWER, batch_of, find_words, in_tasks, mixed, saved, span_hashes, text_slices
 
-#: Bytes of context.  An n-gram is a number: the context, last byte first, and then the byte that follows.
-DEPTH = 4
+#: Bytes of context, 6 at most.  An n-gram is a number: the context, last byte first, and then the byte that follows.
+DEPTH = 6
+#: Contexts of up to so many bytes are in many buckets; each longer one is in a single bucket.
+SHARED = 2
 CHUNK_BYTES = 32 << 20
 END = 10
 #: The token that ends every text, among hashes of words.
@@ -149,26 +151,26 @@ def weigh(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndar
     return Level(nodes, (ones + 0.5) / (zeros + ones + 1), stop), total
 
 
-def grow_tree(grams: np.ndarray, counts: np.ndarray, shortest: int) -> tuple[list[Level], tuple[np.ndarray, ...]]:
-    """Levels for contexts of DEPTH down to ``shortest`` bytes.
+def grow_tree(grams: np.ndarray, counts: np.ndarray) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """Levels for contexts of DEPTH bytes down to those that are in one bucket.
 
     Also the decisions in contexts one byte shorter: node, zeros, ones, and
     the log probability that this part of the tree gives them.
     """
     levels, below, longer = [], None, None
-    for depth in range(DEPTH, shortest - 2, -1):
+    for depth in range(DEPTH, SHARED - 1, -1):
         drop = np.uint64(8 * (DEPTH - depth))
         short = (grams >> np.uint64(8) >> drop << np.uint64(8)) | (grams & np.uint64(255))
         nodes, zeros, ones = decisions(*add_up(short, counts))
         if longer is not None:
             parent = longer >> np.uint64(16) << np.uint64(8) | longer & np.uint64(255)
             below = np.bincount(np.searchsorted(nodes, parent), below, len(nodes))
-        if depth < shortest:
+        if depth == SHARED:
             return levels, (nodes, zeros, ones, below)
         level, below = weigh(nodes, zeros, ones, below)
         levels.append(level)
         longer = nodes
-    raise ValueError("shortest must be 1 or more")
+    raise ValueError("DEPTH must be more than SHARED")
 
 
 def predict(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
@@ -209,7 +211,13 @@ def key_runs(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple
 
 
 def _packed(*arrays: np.ndarray) -> list[pa.Array]:
-    return [pa.array([a.tobytes()], pa.binary()) for a in arrays]
+    """Each array as one binary value: first bytes first, as sorted keys and small counts compress well that way."""
+    return [pa.array([a.ravel().view(np.uint8).reshape(-1, a.itemsize).T.tobytes()], pa.binary()) for a in arrays]
+
+
+def _unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(value.as_py(), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def count_chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -224,8 +232,8 @@ def count_chunks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
             tallies[WORDS].add(*tally(keys, learn[row]))
         for kind, sums in tallies.items():
             keys, counts = sums.sums()
-            # all n-grams after the same two bytes share a bucket
-            bucket = mixed(keys >> np.uint64(8 * (DEPTH - 1)) if kind == GRAMS else keys) % np.uint64(buckets)
+            # n-grams share a bucket if the SHARED + 1 bytes before their last one are the same
+            bucket = mixed(keys >> np.uint64(8 * (DEPTH - SHARED)) if kind == GRAMS else keys) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             for b in np.flatnonzero(np.diff(ends)).tolist():
@@ -240,41 +248,46 @@ def merge_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sums = Tally()
         for rows in parts:
             for k, n in zip(rows.column("keys"), rows.column("counts"), strict=True):
-                keys, counts = np.frombuffer(k.as_py(), np.uint64), np.frombuffer(n.as_py(), np.int64)
+                keys, counts = _unpacked(k, np.uint64), _unpacked(n, np.int64)
                 sums.add(keys[counts > 0], counts[counts > 0])
         keys, counts = sums.sums()
-        top = grow_tree(keys, counts, 2)[1] if kind == GRAMS and len(keys) else [np.empty(0)] * 4
+        top = grow_tree(keys, counts)[1] if kind == GRAMS and len(keys) else [np.empty(0)] * 4
         k, n, *top = _packed(keys, counts, np.stack([np.asarray(x, float) for x in top]))
         total = [np.array([x], np.int64) for x in (len(keys), counts.sum())]
         yield batch_of(kind=np.array([kind], np.int32), bucket=np.array([bucket], np.int32), keys=k, counts=n, top=top[0], distinct=total[0], total=total[1])
 
 
-def short_contexts(parts: list[bytes]) -> list[Level]:
-    """The levels of one byte of context and of none, from what all buckets add to them (65,536 decisions at most)."""
-    sums = np.zeros((3, 1 << 16))
-    for part in parts:
-        node, *values = np.frombuffer(part).reshape(4, -1)
-        for own, value in zip(sums, values, strict=True):
-            own += np.bincount(node.astype(np.int64), value, 1 << 16)
-    nodes = np.flatnonzero(sums[0] + sums[1])
-    one_byte, total = weigh(nodes.astype(np.uint64), sums[0][nodes], sums[1][nodes], sums[2][nodes])
-    fold = lambda x: np.bincount(nodes & 255, x, 256)
-    zeros, ones, below = fold(sums[0][nodes]), fold(sums[1][nodes]), fold(total)
-    nodes = np.flatnonzero(zeros + ones)
-    return [one_byte, weigh(nodes.astype(np.uint64), zeros[nodes], ones[nodes], below[nodes])[0]]
+def shared_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each bucket adds to the decisions in contexts of SHARED bytes, as rows."""
+    for rows in batches:
+        for part in rows.column("top"):
+            node, zeros, ones, below = _unpacked(part, float).reshape(4, -1)
+            yield batch_of(node=node.astype(np.int64), zeros=zeros, ones=ones, below=below)
+
+
+def short_contexts(nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> list[Level]:
+    """The levels from SHARED bytes of context to none, from the sums over all buckets."""
+    levels = []
+    for _ in range(SHARED + 1):
+        level, total = weigh(nodes, zeros, ones, below)
+        levels.append(level)
+        nodes, parent = np.unique(nodes >> np.uint64(16) << np.uint64(8) | nodes & np.uint64(255), return_inverse=True)
+        zeros, ones, below = (np.bincount(parent, x, len(nodes)) for x in (zeros, ones, total))
+    return levels
 
 
 def answer_chunks(batches: Iterator[pa.RecordBatch], top: list[Level]) -> Iterator[pa.RecordBatch]:
     """For every bucket, after its model: a value for each key that a chunk asked for."""
-    for (kind, bucket), parts in key_runs(batches, "kind", "bucket"):
-        known, values, levels = np.empty(0, np.uint64), np.empty(0), top
+    unseen = [Level(*[np.empty(0)] * 3)] * (DEPTH - SHARED)
+    for (kind, _), parts in key_runs(batches, "kind", "bucket"):
+        known, values, levels = np.empty(0, np.uint64), np.empty(0), unseen + top
         for rows in parts:
             for chunk, k, n in zip(rows.column("chunk").to_pylist(), rows.column("keys"), rows.column("counts"), strict=True):
-                keys = np.frombuffer(k.as_py(), np.uint64)
+                keys = _unpacked(k, np.uint64)
                 if chunk < 0:
-                    known, values = keys, np.frombuffer(n.as_py(), np.int64).astype(float)
+                    known, values = keys, _unpacked(n, np.int64).astype(float)
                     if kind == GRAMS and len(keys):
-                        levels = grow_tree(keys, values.astype(np.int64), 2)[0] + top
+                        levels = grow_tree(keys, values.astype(np.int64))[0] + top
                         values = predict(keys, levels)
                     continue
                 at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
@@ -282,7 +295,7 @@ def answer_chunks(batches: Iterator[pa.RecordBatch], top: list[Level]) -> Iterat
                 found = np.zeros(len(keys))
                 found[~new] = values[at[~new]]
                 if kind == GRAMS:
-                    found[new] = predict(keys[new], levels if len(levels) > 2 else [Level(*[np.empty(0)] * 3)] * (DEPTH - 1) + top)
+                    found[new] = predict(keys[new], levels)
                 k, v = _packed(keys, found.astype(np.float32) if kind == GRAMS else found)
                 yield batch_of(chunk=np.array([chunk], np.int64), kind=np.array([kind], np.int32), keys=k, counts=v)
 
@@ -294,7 +307,7 @@ def score_chunks(batches: Iterator[pa.RecordBatch], tokens: int, distinct: int)
         for rows in parts:
             asked = rows.filter(pa.compute.greater_equal(rows.column("kind"), 0))
             for kind, k, v in zip(asked.column("kind").to_pylist(), asked.column("keys"), asked.column("counts"), strict=True):
-                answers[kind].append((np.frombuffer(k.as_py(), np.uint64), np.frombuffer(v.as_py(), np.float32 if kind == GRAMS else float)))
+                answers[kind].append((_unpacked(k, np.uint64), _unpacked(v, np.float32 if kind == GRAMS else float)))
             rows = rows.slice(asked.num_rows)
             if rows.num_rows and tables is None:
                 tables = {}
@@ -306,13 +319,14 @@ def score_chunks(batches: Iterator[pa.RecordBatch], tokens: int, distinct: int)
             for part, data, bounds in text_slices([rows]):
                 text, bounds = normalised(data, bounds)
                 texts = len(bounds) - 1
-                # n-gram and text as one number, so that one sort brings equal ones together
-                grams = ngrams(text, bounds) << np.uint64(24) | np.repeat(np.arange(texts, dtype=np.uint64), np.diff(bounds))
-                grams.sort()
+                grams = ngrams(text, bounds)
+                order = np.argsort(grams)
+                # looked up in order, and each distinct one once
+                grams = grams[order]
                 first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-                values = tables[GRAMS][1][np.searchsorted(tables[GRAMS][0], grams[first] >> np.uint64(24))]
-                row = (grams[first] & np.uint64((1 << 24) - 1)).astype(np.int64)
-                score = np.bincount(row, values * np.diff(np.append(first, len(grams))), texts)
+                values = tables[GRAMS][1][np.searchsorted(tables[GRAMS][0], grams[first])]
+                row = np.repeat(np.arange(texts), np.diff(bounds))[order]
+                score = np.bincount(row, np.repeat(values, np.diff(np.append(first, len(grams)))), texts)
                 keys, row = word_keys(text, bounds)
                 count = tables[WORDS][1][np.searchsorted(tables[WORDS][0], keys)]
                 yield batch_of(
@@ -350,7 +364,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     merged = counted.repartition("kind", "bucket").sortWithinPartitions("kind", "bucket")
     merged = in_tasks(merged, merge_buckets, "kind int, bucket int, keys binary, counts binary, top binary, distinct bigint, total bigint")
     model = saved(merged, "language-model")
-    top = short_contexts([bytes(r["top"]) for r in model.where(F.col("kind") == GRAMS).select("top").collect()])
+    shared = in_tasks(model.where(F.col("kind") == GRAMS).select("top"), shared_decisions, "node bigint, zeros double, ones double, below double")
+    # one row for each decision after two bytes: a few million at most, whatever the texts
+    shared = shared.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "below")]).orderBy("node").toPandas()
+    top = short_contexts(shared["node"].to_numpy(np.uint64), *[shared[c].to_numpy(float) for c in ("zeros", "ones", "below")])
     tokens, distinct = model.where(F.col("kind") == WORDS).agg(F.sum("total"), F.sum("distinct")).first()
     tokens, distinct = tokens or 0, distinct or 0
 

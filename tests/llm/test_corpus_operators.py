@@ -125,9 +125,9 @@ def test_language_model_is_a_distribution_and_counts_words(docs, empty):
 
     data = np.frombuffer(b"abracadabra abracadabra\n", np.uint8)
     grams, n = language_model.tally(language_model.ngrams(data, np.array([0, len(data)])), np.ones(len(data), bool))
-    levels, top = language_model.grow_tree(grams, n, 2)
-    levels += language_model.short_contexts([np.stack([np.asarray(x, float) for x in top]).tobytes()])
-    for context in (b"rbaa", b"zzzz", b"arba"):
+    levels, top = language_model.grow_tree(grams, n)
+    levels += language_model.short_contexts(*top)
+    for context in (b"arbaa ", b"zzzzzz", b"arbada"):
         every = np.arange(256, dtype=np.uint64) | np.uint64(int.from_bytes(context, "big") << 8)
         assert (10 ** language_model.predict(every, levels)).sum() == pytest.approx(1)
 
@@ -189,6 +189,11 @@ def test_languages_are_told_apart_and_mixtures_seen(spark, docs, empty):
     assert all(got[i].lang_pred == lang for i, _, lang in fresh)
     assert set(got[100].languages) == {"aa", "bb"} and set(got[0].languages) == {"aa"}
     assert language_id.identify_languages(docs, model).where("score IS NULL OR score < 0 OR score > 1").count() == 0
+    four = syllables | {"dd": ["zzo", "xqi", "wuw", "yjy"]}
+    syllables.update(four)
+    model = language_id.learn_languages(spark.createDataFrame(table + [(500 + i, say("dd", 60), "dd") for i in range(30)], "doc_id bigint, text string, lang string"))
+    mixed = spark.createDataFrame([(1, " ".join(say(lang, 150) for lang in four))], "doc_id bigint, text string")
+    assert set(language_id.identify_languages(mixed, model).first().languages) == set(four)
     nothing = language_id.learn_languages(empty)
     assert language_id.identify_languages(docs, nothing).where("lang_pred <> 'und'").count() == 0
 
