@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intstats.operators.latest import latest_by
-from intstats.sources import versioned
 from intstats.sources.binary import filesystem
 
 
@@ -38,13 +37,3 @@ def read_latest(spark: SparkSession, root: str, keys: list[str], schema: str) ->
     cols = empty.columns
     latest = latest_by(log.select(*cols, F.col("batch_id").cast("bigint").alias("batch_id")), keys, ["batch_id"])
     return latest.select(*cols)
-
-
-def publish_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write a complete micro-batch result as the current version of ``root``."""
-    versioned.publish(df, root, tag=f"b{batch_id:012d}", progress={"batch_id": int(batch_id)})
-
-
-def read_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The latest complete result published with :func:`publish_batch`."""
-    return versioned.read_current(spark, root, schema=schema)

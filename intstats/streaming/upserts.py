@@ -1,214 +1,42 @@
-"""Batch-by-batch merges into stored tables (idempotent upserts).
+"""Batch-by-batch merges of new reports and new segments.
 
-Each run merges one batch of new input into stored tables.  The merge keeps,
-per key, the row that wins by the same rule as the full recomputation, so
-merging a batch twice, or in any batching, gives the same tables; a pointer
-records the last merged input so a stopped sequence of runs resumes where it
-stopped.  New input is kept in append-only logs, one folder per merge, so a
-merge writes only what its batch brings and recomputes only the keys it
-touches; the small per-dataset summary is republished whole.
+Every batch is appended to a plain Parquet table, and the current rows are
+derived from all of it by the rules of the full recomputation: the latest
+report of a block, the latest slice of a byte.  Exact repeats change nothing,
+so a batch may be merged again after a failure, and any batching gives the
+same result.  Both functions that merge fit ``foreachBatch``.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from intstats.operators.segments import DEFAULT_PAGE_BYTES, page_records, resolve_pieces, segment_pieces
 from intstats.plans.summaries import latest_block_reports, merge_block_reports
-from intstats.sources import versioned
 
 REPORT_COLUMNS = "dataset_id BIGINT, block BIGINT, reported_at TIMESTAMP, summary_id BIGINT, total DECIMAL(38,0), min_value BIGINT, max_value BIGINT"
 PIECE_COLUMNS = "file_id BIGINT, page BIGINT, start INT, end INT, received_at TIMESTAMP, segment_id BIGINT, bytes BINARY"
-SUMMARY_COLUMNS = "dataset_id BIGINT, n_blocks BIGINT, total DECIMAL(38,0), min_value BIGINT, max_value BIGINT"
-RECORD_COLUMNS = "file_id BIGINT, pos BIGINT, value BIGINT"
-RECORD_LOG_COLUMNS = "file_id BIGINT, page BIGINT, merge BIGINT, pos BIGINT, value BIGINT"
-
-
-def _pointer(root: str) -> dict:
-    return versioned.read_pointer(root) or {}
-
-
-def pending_reports(reports: DataFrame, root: str) -> DataFrame:
-    """Reports not yet merged into the summary table at ``root`` (by report time).
-
-    Reports at exactly the last merged time are offered again: merging is
-    idempotent, so nothing is counted twice and nothing at that instant is lost.
-    """
-    last = _pointer(root).get("last_reported_at_us")
-    if last is None:
-        return reports
-    return reports.where(F.unix_micros("reported_at") >= F.lit(int(last)))
-
 
-def stored_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The current per-dataset summary table at ``root``."""
-    ptr = _pointer(root)
-    if not ptr.get("summary"):
-        return spark.createDataFrame([], SUMMARY_COLUMNS)
-    return spark.read.parquet(f"{root.rstrip('/')}/summary/{ptr['summary']}")
 
+def merge_reports(batch: DataFrame, path: str) -> None:
+    """Append a batch of partial summaries to the reports at ``path``."""
+    columns = ["dataset_id", "block", "reported_at", "summary_id", "total", "min_value", "max_value"]
+    batch.select(columns).write.mode("append").parquet(path)
 
-def merge_reports(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """Merge a batch of partial summaries; returns the updated per-dataset table.
 
-    Reports are appended to a log partitioned by dataset (one folder per
-    merge).  Only the datasets the batch touches are recomputed, from their
-    logged reports (read through dynamic partition pruning) plus the new ones:
-    latest report per block, then merged per dataset.  The per-dataset table
-    (one row per dataset) is republished whole as a new version.
-    """
-    cols = ["dataset_id", "block", "reported_at", "summary_id", "total", "min_value", "max_value"]
-    ptr = _pointer(root)
-    merge_no = int(ptr.get("merge_no", 0)) + 1
-    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
-    new = batch.select(*cols)
-    touched = new.select("dataset_id").distinct()
-    base = f"{root.rstrip('/')}/reports"
-    paths = [f"{base}/merge={m}" for m in ptr.get("merges", [])]
-    if paths:
-        logged = spark.read.schema(REPORT_COLUMNS).option("basePath", base).parquet(*paths).select(*cols)
-        reports = logged.join(touched, "dataset_id", "left_semi").unionByName(new)
-    else:
-        reports = new
-    fresh = merge_block_reports(latest_block_reports(reports))
-    summary = stored_summary(spark, root).join(touched, "dataset_id", "left_anti").unionByName(fresh)
-    new.write.mode("errorifexists").partitionBy("dataset_id").parquet(f"{base}/merge={name}")
-    summary_name = f"s{merge_no:09d}-{uuid.uuid4().hex[:8]}"
-    summary.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/summary/{summary_name}")
-    last = new.agg(F.max(F.unix_micros("reported_at"))).first()[0]
-    marks = [x for x in (last, ptr.get("last_reported_at_us")) if x is not None]
-    versioned.set_pointer(
-        root,
-        {
-            "merges": list(ptr.get("merges", [])) + [name],
-            "merge_no": merge_no,
-            "summary": summary_name,
-            "last_reported_at_us": max(marks) if marks else None,
-        },
-    )
-    return stored_summary(spark, root)
+def merged_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """One summary per dataset from the latest report of each block at ``path``."""
+    return merge_block_reports(latest_block_reports(spark.read.schema(REPORT_COLUMNS).parquet(path)))
 
 
-def pending_segments(segments: DataFrame, root: str) -> DataFrame:
-    """Segments not yet merged into the records table at ``root`` (by arrival time).
+def merge_segments(batch: DataFrame, path: str, page_bytes: int = DEFAULT_PAGE_BYTES) -> None:
+    """Append a batch of segments, cut at page boundaries, to the pieces at ``path``.
 
-    Segments at exactly the last merged time are offered again; merging them
-    twice changes nothing.
+    ``page_bytes`` must stay the same for the life of the table.
     """
-    last = _pointer(root).get("last_received_at_us")
-    if last is None:
-        return segments
-    return segments.where(F.unix_micros("received_at") >= F.lit(int(last)))
-
-
-def _log_paths(root: str, kind: str, ptr: dict) -> list[str]:
-    return [f"{root.rstrip('/')}/{kind}/{name}" for name in ptr.get("merges", [])]
-
+    segment_pieces(batch, page_bytes).write.mode("append").parquet(path)
 
-def stored_records(spark: SparkSession, root: str) -> DataFrame:
-    """The current decoded-records table: per page, the records of the latest merge that touched it."""
-    ptr = _pointer(root)
-    paths = _log_paths(root, "records", ptr)
-    if not paths:
-        return spark.createDataFrame([], RECORD_COLUMNS)
-    log = spark.read.schema(RECORD_LOG_COLUMNS).parquet(*paths)
-    latest = log.groupBy("file_id", "page").agg(F.max("merge").alias("merge"))
-    return log.join(latest, ["file_id", "page", "merge"], "left_semi").select("file_id", "pos", "value")
 
-
-def merge_segments(
-    spark: SparkSession, batch: DataFrame, root: str, page_bytes: int = DEFAULT_PAGE_BYTES
-) -> DataFrame:
-    """Merge a batch of segments into the decoded-records table; returns the table.
-
-    Stored under ``root`` as two append-only logs, one folder per merge: the
-    batch's pieces, and the re-resolved records of the pages the batch
-    touches (tagged with the merge number).  A merge reads stored pieces only
-    through a semi-join on the touched pages and rewrites nothing; reading the
-    table keeps, per page, the records of its latest merge.  Merging the same
-    batch again resolves the same pages to the same records.  ``page_bytes``
-    must stay the same for the life of a stored table.
-    """
-    ptr = _pointer(root)
-    merge_no = int(ptr.get("merge_no", 0)) + 1
-    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
-    new = segment_pieces(batch, page_bytes)
-    touched = new.select("file_id", "page").distinct()
-    piece_paths = _log_paths(root, "pieces", ptr)
-    if piece_paths:
-        stored = spark.read.schema(PIECE_COLUMNS).parquet(*piece_paths).join(touched, ["file_id", "page"], "left_semi")
-        pieces = stored.unionByName(new)
-    else:
-        pieces = new
-    fresh = page_records(resolve_pieces(pieces), page_bytes)
-    per_page = page_bytes // 4
-    tagged = fresh.withColumn("page", F.floor(F.col("pos") / per_page).cast("bigint")).withColumn(
-        "merge", F.lit(merge_no).cast("bigint")
-    )
-    new.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/pieces/{name}")
-    tagged.select("file_id", "page", "merge", "pos", "value").write.mode("errorifexists").parquet(
-        f"{root.rstrip('/')}/records/{name}"
-    )
-    last = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-    prev = ptr.get("last_received_at_us")
-    marks = [x for x in (last, prev) if x is not None]
-    versioned.set_pointer(
-        root,
-        {
-            "merges": list(ptr.get("merges", [])) + [name],
-            "merge_no": merge_no,
-            "last_received_at_us": max(marks) if marks else None,
-        },
-    )
-    return stored_records(spark, root)
-
-
-def compact_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the logs of a records table at ``root`` into one merge folder.
-
-    The current records (latest merge per page) and the distinct stored
-    pieces are written as a single new merge, and the pointer is moved to it,
-    so later reads and merges scan one folder.  Earlier folders are left in
-    place; the table does not change.
-    """
-    ptr = _pointer(root)
-    if not ptr.get("merges"):
-        return stored_records(spark, root)
-    merge_no = int(ptr["merge_no"]) + 1
-    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
-    pieces = spark.read.schema(PIECE_COLUMNS).parquet(*_log_paths(root, "pieces", ptr)).dropDuplicates(
-        ["file_id", "page", "segment_id"]
-    )
-    pieces.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/pieces/{name}")
-    log = spark.read.schema(RECORD_LOG_COLUMNS).parquet(*_log_paths(root, "records", ptr))
-    latest = log.groupBy("file_id", "page").agg(F.max("merge").alias("merge"))
-    current = log.join(latest, ["file_id", "page", "merge"], "left_semi").withColumn("merge", F.lit(merge_no).cast("bigint"))
-    current.select("file_id", "page", "merge", "pos", "value").write.mode("errorifexists").parquet(
-        f"{root.rstrip('/')}/records/{name}"
-    )
-    versioned.set_pointer(root, {**ptr, "merges": [name], "merge_no": merge_no})
-    return stored_records(spark, root)
-
-
-def compact_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the report log at ``root`` into one merge folder of the latest report per block.
-
-    Later merges then scan one folder; the per-dataset table does not change
-    and earlier folders are left in place.
-    """
-    ptr = _pointer(root)
-    if not ptr.get("merges"):
-        return stored_summary(spark, root)
-    cols = ["dataset_id", "block", "reported_at", "summary_id", "total", "min_value", "max_value"]
-    base = f"{root.rstrip('/')}/reports"
-    merge_no = int(ptr["merge_no"]) + 1
-    name = f"m{merge_no:09d}-{uuid.uuid4().hex[:8]}"
-    logged = spark.read.schema(REPORT_COLUMNS).option("basePath", base).parquet(*[f"{base}/merge={m}" for m in ptr["merges"]]).select(*cols)
-    latest_block_reports(logged).select(*cols).write.mode("errorifexists").partitionBy("dataset_id").parquet(
-        f"{base}/merge={name}"
-    )
-    versioned.set_pointer(root, {**ptr, "merges": [name], "merge_no": merge_no})
-    return stored_summary(spark, root)
+def merged_records(spark: SparkSession, path: str, page_bytes: int = DEFAULT_PAGE_BYTES) -> DataFrame:
+    """Every record of every file from the latest bytes at ``path``."""
+    return page_records(resolve_pieces(spark.read.schema(PIECE_COLUMNS).parquet(path)), page_bytes)

@@ -43,20 +43,19 @@ def test_report_merges_equal_full_merge(spark, scratch):
     for name, cuts in (("in_order", [(0, 6), (6, 12), (12, 24)]), ("reversed", [(12, 24), (0, 6), (6, 12)])):
         root = os.path.join(scratch, name)
         for lo, hi in cuts:
-            batch = reports.where((hours >= lo) & (hours < hi))
-            got = upserts.merge_reports(spark, batch, root)
-        got = upserts.merge_reports(spark, reports.where(hours < 6), root)  # a rerun changes nothing
-        assert rows(got.collect()) == want
-        assert rows(upserts.compact_reports(spark, root).collect()) == want
-        got = upserts.merge_reports(spark, reports.where(hours >= 12), root)
-        assert rows(got.collect()) == want
+            upserts.merge_reports(reports.where((hours >= lo) & (hours < hi)), root)
+        assert rows(upserts.merged_summaries(spark, root).collect()) == want
+        for again in (hours < 6, hours >= 12):  # a rerun changes nothing
+            upserts.merge_reports(reports.where(again), root)
+            assert rows(upserts.merged_summaries(spark, root).collect()) == want
 
 
 def test_first_report_batch_may_be_empty(spark, scratch):
     reports = _reports(spark)
-    assert upserts.merge_reports(spark, reports.limit(0), scratch).isEmpty()
-    got = upserts.merge_reports(spark, reports, scratch)
-    assert rows(got.collect()) == rows(merge_block_reports(latest_block_reports(reports)).collect())
+    upserts.merge_reports(reports.limit(0), scratch)
+    assert upserts.merged_summaries(spark, scratch).isEmpty()
+    upserts.merge_reports(reports, scratch)
+    assert rows(upserts.merged_summaries(spark, scratch).collect()) == rows(merge_block_reports(latest_block_reports(reports)).collect())
 
 
 def _segments(spark):
@@ -80,9 +79,19 @@ def test_segment_merges_equal_full_rebuild(spark, scratch):
     day = F.dayofmonth("received_at")
     root = os.path.join(scratch, "records")
     for d in sorted({r[0] for r in segs.select(day).distinct().collect()}):
-        got = upserts.merge_segments(spark, upserts.pending_segments(segs.where(day == d), root), root, page_bytes=4096)
-    got = upserts.merge_segments(spark, segs.where(day == 1), root, page_bytes=4096)
-    assert rows(got.collect()) == want
-    assert rows(upserts.compact_segments(spark, root).collect()) == want
-    again = upserts.merge_segments(spark, segs.where(day == 3), root, page_bytes=4096)
-    assert rows(again.collect()) == want
+        upserts.merge_segments(segs.where(day == d), root, page_bytes=4096)
+    assert rows(upserts.merged_records(spark, root, page_bytes=4096).collect()) == want
+    for again in (1, 3):
+        upserts.merge_segments(segs.where(day == again), root, page_bytes=4096)
+        assert rows(upserts.merged_records(spark, root, page_bytes=4096).collect()) == want
+
+
+def test_reports_merge_from_a_stream(spark, scratch):
+    reports = _reports(spark)
+    landing, stored = os.path.join(scratch, "landing"), os.path.join(scratch, "stored")
+    reports.repartition(4).write.parquet(landing)
+    stream = spark.readStream.schema(reports.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    merge = stream.writeStream.foreachBatch(lambda batch, _: upserts.merge_reports(batch, stored))
+    merge.option("checkpointLocation", os.path.join(scratch, "progress")).trigger(availableNow=True).start().awaitTermination()
+    want = merge_block_reports(latest_block_reports(reports))
+    assert rows(upserts.merged_summaries(spark, stored).collect()) == rows(want.collect())
