@@ -43,8 +43,9 @@ class Node:
         if len(points) <= LEAF or self.radius == 0:
             return
         # every child covers what lies within half this radius of its centre; points far from all others stay together
-        scattered = []
-        while len(points):
+        # (once many were found far from all others, the rest hardly forms clusters, and looking on would take quadratic time)
+        scattered, enough = [], len(points) ** 0.5
+        while len(points) and len(scattered) < enough:
             near = distance <= self.radius / 2
             if near.sum() > LEAF // 8:
                 self.children.append(Node(vectors, points[near], centre))
@@ -54,7 +55,7 @@ class Node:
             if len(points):
                 centre = vectors[points[distance.argmax()]]
                 distance = np.sqrt(((vectors[points] - centre) ** 2).sum(axis=1))
-        rest = np.concatenate(scattered) if scattered else points
+        rest = np.concatenate([*scattered, points])
         for i in range(0, len(rest), LEAF):
             self.children.append(Node(vectors, rest[i : i + LEAF], vectors[rest[i : i + LEAF]].mean(axis=0)))
 
