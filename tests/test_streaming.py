@@ -102,6 +102,26 @@ def test_value_ingest_survives_restart(spark, landing):
     assert by_ds == {r.dataset_id: r["count"] for r in message_values(msgs).groupBy("dataset_id").count().collect()}
 
 
+def test_value_ingest_remembers_keys_without_a_python_call_for_each(spark, scratch):
+    def msg(mid, seq, received):
+        return (mid, 1, "gauge", seq, mid.to_bytes(4, "big"), T0, T0 + datetime.timedelta(seconds=received))
+
+    # made-up messages: copies in one file out of order and with equal times, then a copy in a later file
+    first = [msg(9, 1, 30), msg(8, 1, 20), msg(7, 1, 20), msg(6, 1, 40), msg(5, 2, 50)]
+    second = [msg(1, 1, 60), msg(2, 3, 70), msg(3, 2, 80)]
+    land, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(land)
+    for i, part in enumerate((first, second)):
+        _land(spark, spark.createDataFrame(part, stream_messages.MESSAGE_SCHEMA), land, f"k{i}", 4_000_000 + i)
+        values, faults = stream_messages.start_value_ingest(spark, land, out, ckpt)
+        for q in (values, faults):
+            q.awaitTermination()
+        state = values.lastProgress["stateOperators"][0]
+        assert state["operatorName"] == "dedupe"
+    kept = spark.read.parquet(os.path.join(out, "values")).collect()
+    assert sorted((r.seq, r.msg_id, r.value) for r in kept) == [(1, 7, 7), (2, 5, 5), (3, 2, 2)]
+
+
 def test_file_summaries_stream_replaces_resent_bytes(spark, scratch):
     rnd = random.Random(9)
     segs, sid = [], 0
