@@ -118,6 +118,7 @@ def test_value_ingest_remembers_keys_without_a_python_call_for_each(spark, scrat
             q.awaitTermination()
         state = values.lastProgress["stateOperators"][0]
         assert state["operatorName"] == "dedupe"
+        assert any(name.startswith("rocksdb") for name in state["customMetrics"])
     kept = spark.read.parquet(os.path.join(out, "values")).collect()
     assert sorted((r.seq, r.msg_id, r.value) for r in kept) == [(1, 7, 7), (2, 5, 5), (3, 2, 2)]
 
