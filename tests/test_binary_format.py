@@ -6,10 +6,12 @@ import json
 import os
 import pathlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from intstats.operators.aggregates import summarize
+from intstats.plans.binary_files import summarize_binary_folder
 from intstats.sources import binary
 
 FIXTURES = {
@@ -169,3 +171,19 @@ def test_overwrite_spares_files_of_others_and_readers_refuse_half_replaced_folde
         read(spark, str(target)).count()
     values.save(str(target))
     assert read(spark, str(target)).count() == 3
+
+
+def test_small_ranges_share_tasks(spark, scratch):
+    values = np.arange(1, 1601, dtype=np.int64) * 2_000_003
+    os.makedirs(os.path.join(scratch, "one"))
+    with open(os.path.join(scratch, "one", "a.bin"), "wb") as f:
+        f.write(values.astype(">u4").tobytes() + b"\x01")
+    spark.sparkContext.setJobGroup("small ranges", "ranges of 16 bytes")
+    try:
+        got = summarize_binary_folder(spark, scratch, range_bytes=16).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [tuple(r) for r in got] == [("one", 1600, int(values.sum()), int(values.min()), int(values.max()))]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("small ranges") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) < 100
