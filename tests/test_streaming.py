@@ -123,6 +123,23 @@ def test_value_ingest_remembers_keys_without_a_python_call_for_each(spark, scrat
     assert sorted((r.seq, r.msg_id, r.value) for r in kept) == [(1, 7, 7), (2, 5, 5), (3, 2, 2)]
 
 
+def test_value_ingest_takes_small_files_together(spark, scratch):
+    def msg(mid, seq, received):
+        return (mid, 1, "gauge", seq, mid.to_bytes(4, "big"), T0, T0 + datetime.timedelta(seconds=received))
+
+    # made-up messages: the copies of a key lie in different files
+    parts = [[msg(4, 1, 10), msg(5, 2, 11)], [msg(3, 1, 20), msg(6, 3, 21)], [msg(1, 3, 30), msg(2, 2, 31)]]
+    land, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(land)
+    for i, part in enumerate(parts):
+        _land(spark, spark.createDataFrame(part, stream_messages.MESSAGE_SCHEMA), land, f"t{i}", 5_000_000 + i)
+    for q in stream_messages.start_value_ingest(spark, land, out, ckpt):
+        q.awaitTermination()
+        assert [p["batchId"] for p in q.recentProgress if p["numInputRows"]] == [0]
+    kept = spark.read.parquet(os.path.join(out, "values")).collect()
+    assert sorted((r.seq, r.msg_id) for r in kept) == [(1, 4), (2, 5), (3, 6)]
+
+
 def test_file_summaries_stream_replaces_resent_bytes(spark, scratch):
     rnd = random.Random(9)
     segs, sid = [], 0
